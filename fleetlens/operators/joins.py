@@ -1,0 +1,22 @@
+"""Join helpers.
+
+A side is broadcast only after its size has been checked: :func:`small_side`
+counts its rows and hints a broadcast when the count is under a limit.
+Otherwise the join stays a shuffle join, where adaptive execution splits
+skewed partitions (for example the many processes whose host key is ``''``).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest row count a lookup table may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    if df.isStreaming:
+        return df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
