@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import is_excluded_name, lines, listing_name
+from fleetlens.operators.sequence import with_previous
 
 DEFAULT_SPEED_THRESHOLD = 10
 
@@ -97,3 +98,27 @@ def interface_speed_inventory(listings: DataFrame, samples: DataFrame) -> DataFr
     return (names.join(latest, ["host", "interface"], "left")
             .select("host", "interface", is_excluded_name("interface").alias("excluded"),
                     F.col("_l.speed").alias("speed"), F.col("_l.ts").alias("speed_ts")))
+
+
+def listing_changes(listings: DataFrame) -> DataFrame:
+    """Interfaces added or removed between consecutive listings of a host.
+
+    Listings with output are ordered by ``captured_at`` per host (rows sharing
+    a time form one listing); each listing after the first is compared with
+    the one before it.
+    """
+    usable = listings.filter(F.col("output").isNotNull())
+    times = usable.select("host", "captured_at").distinct()
+    steps = (with_previous(times, ["host"], ["captured_at"], order=["captured_at"])
+             .filter(F.col("prev_captured_at").isNotNull()))
+    names = parse_interface_listing(usable).select("host", "captured_at", "interface").distinct()
+    now = names.join(steps.select("host", "captured_at"), ["host", "captured_at"]) \
+        .withColumn("_now", F.lit(True))
+    before = (steps.join(names.withColumnRenamed("captured_at", "prev_captured_at"),
+                         ["host", "prev_captured_at"])
+              .select("host", "captured_at", "interface").withColumn("_before", F.lit(True)))
+    both = now.join(before, ["host", "captured_at", "interface"], "full_outer")
+    return (both.filter(F.col("_now").isNull() | F.col("_before").isNull())
+            .select("host", "captured_at", "interface",
+                    F.when(F.col("_before").isNull(), "added").otherwise("removed")
+                    .alias("change")))

@@ -154,7 +154,8 @@ def process_group_report(groups: DataFrame, hosts: DataFrame) -> DataFrame:
 def report_readback(report: DataFrame) -> DataFrame:
     """A saved report as it reads back from a spreadsheet: ``''`` becomes null."""
     return report.select(*[
-        empty_to_null(f.name).alias(f.name) if f.dataType.simpleString() == "string"
+        empty_to_null(F.col(f"`{f.name}`")).alias(f.name)
+        if f.dataType.simpleString() == "string"
         else F.col(f"`{f.name}`") for f in report.schema.fields])
 
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlens.operators import catalog as cat
+from fleetlens.operators import health as hl
 from fleetlens.operators import interfaces as itf
 from fleetlens.operators import samples as smp
+from fleetlens.operators import timeline as tl
 from fleetlens.sources.tables import Tables
 
 SPEED_THRESHOLD = itf.DEFAULT_SPEED_THRESHOLD
@@ -86,3 +89,85 @@ def unlisted_probe_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame
 def interface_speed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return itf.interface_speed_inventory(t.link_listings, smp.probe_samples(t.probes))
+
+
+# ------------------------------------------------------------ histories
+
+def link_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.link_alerts(_samples(spark, tables_dir, speed=False))
+
+
+def link_flap_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.link_flap_counts(_samples(spark, tables_dir, speed=False))
+
+
+def top_flapping_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.top_flapping_interfaces(_samples(spark, tables_dir, speed=False))
+
+
+def link_status_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.link_status_runs(_samples(spark, tables_dir, speed=False))
+
+
+def link_down_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.link_down_intervals(_samples(spark, tables_dir, speed=False))
+
+
+def down_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.down_duration_quantiles(_samples(spark, tables_dir, speed=False))
+
+
+def speed_downgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.speed_downgrades(_samples(spark, tables_dir))
+
+
+def interface_speed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.interface_speed_changes(_samples(spark, tables_dir))
+
+
+def probe_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.probe_gaps(_samples(spark, tables_dir, speed=False))
+
+
+def current_link_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.current_link_state(_samples(spark, tables_dir, speed=False))
+
+
+def stale_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tl.stale_interfaces(_samples(spark, tables_dir, speed=False))
+
+
+# ------------------------------------------------------------ availability
+
+def link_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hl.link_availability(_samples(spark, tables_dir, speed=False))
+
+
+def availability_by_env(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    tags = cat.tag_inventory(t.hosts, t.processes, t.process_groups, t.services)
+    return hl.availability_by_env(smp.probe_samples(t.probes, speed=False), t.hosts, tags)
+
+
+def group_link_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hl.group_link_availability(t.process_groups, smp.probe_samples(t.probes, speed=False))
+
+
+def host_link_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hl.host_link_health(_samples(spark, tables_dir, speed=False))
+
+
+def service_link_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return hl.service_link_impact(t.services, t.process_groups,
+                                  smp.probe_samples(t.probes, speed=False))
+
+
+def watch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hl.watch_coverage(watch_list(spark, tables_dir),
+                             _samples(spark, tables_dir, speed=False))
+
+
+def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itf.listing_changes(Tables(spark, tables_dir).link_listings)
