@@ -23,6 +23,10 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Read options for CSV written with :data:`CSV_OPTIONS`: a quoted ``""`` is
+#: an empty string and an empty unquoted field is null.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "nullValue": "\\N"}
+
 
 def write_report(report: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write ``report`` to ``path``, replacing what is there."""
@@ -41,7 +45,7 @@ def read_report(spark: SparkSession, path: str, fmt: str = "parquet",
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        reader = spark.read.options(**CSV_OPTIONS)
+        reader = spark.read.options(**CSV_READ_OPTIONS)
         df = reader.schema(schema).csv(path) if schema is not None else reader.csv(path)
     else:
         raise ValueError(f"unknown report format {fmt!r}")
