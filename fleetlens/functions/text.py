@@ -52,14 +52,33 @@ def is_excluded_name(name: Column | str) -> Column:
     return cond
 
 
+def _first_line_with(output: Column, marker: str) -> tuple[Column, Column, Column]:
+    """Locate the first line containing ``marker``.
+
+    Returns ``(position, line, after)``: the marker's 1-based position (0 when
+    absent), the whole line around it, and the text after that line. Lines end
+    at ``\\r`` or ``\\n``. Only substring searches are used, so the cost is
+    one scan of the text with no regex backtracking and no array of lines.
+    """
+    pos = F.instr(output, marker)
+    head = output.substr(F.lit(1), pos - 1)
+    before = F.substring_index(F.substring_index(head, "\n", -1), "\r", -1)
+    tail = output.substr(pos, F.length(output))
+    rest = F.substring_index(F.substring_index(tail, "\n", 1), "\r", 1)
+    after = tail.substr(F.length(rest) + 1, F.length(output))
+    return pos, F.concat(before, rest), after
+
+
 def speed_text(output: Column | str) -> Column:
     """Digits and ``+`` of the first ``Speed:`` line's value; null without one.
 
+    The value is the line's text between its first and second colon.
     ``1000Mb/s`` gives ``'1000'``, ``2.5Gb/s`` gives ``'25'`` and ``Unknown!``
     gives ``''``: units are ignored on purpose, as the link monitor did.
     """
-    first = F.get(F.filter(lines(output), lambda l: l.contains("Speed:")), 0)
-    return F.regexp_replace(colon_field(first), r"[^0-9+]", "")
+    pos, line, _ = _first_line_with(col_of(output), "Speed:")
+    value = F.substring_index(F.substring_index(line, ":", 2), ":", -1)
+    return F.when(pos > 0, F.regexp_replace(value, r"[^0-9+]", ""))
 
 
 def speed_value(text: Column | str) -> Column:
@@ -77,7 +96,7 @@ def link_status(output: Column | str) -> Column:
     0 otherwise, so ``YES`` and ``detected:yes`` are 0. No such line, two of
     them, or null output give null, which means "unknown", never "down".
     """
-    detected = F.filter(lines(output), lambda l: l.contains("Link detected"))
-    return F.when(
-        F.size(detected) == 1,
-        F.get(detected, 0).rlike(r"(^|[ \t])yes[ \t]*\z").cast("int"))
+    marker = "Link detected"
+    pos, line, after = _first_line_with(col_of(output), marker)
+    return F.when((pos > 0) & ~after.contains(marker),
+                  line.rlike(r"(^|[ \t])yes[ \t]*\z").cast("int"))
