@@ -7,6 +7,8 @@ than failing a task.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,21 +54,20 @@ def is_excluded_name(name: Column | str) -> Column:
     return cond
 
 
-def _first_line_with(output: Column, marker: str) -> tuple[Column, Column, Column]:
-    """Locate the first line containing ``marker``.
+def _line_with(output: Column, marker: str) -> Column:
+    """The first line of ``output`` that contains ``marker`` (whole line).
 
-    Returns ``(position, line, after)``: the marker's 1-based position (0 when
-    absent), the whole line around it, and the text after that line. Lines end
-    at ``\\r`` or ``\\n``. Only substring searches are used, so the cost is
-    one scan of the text with no regex backtracking and no array of lines.
+    Lines end at ``\\r`` or ``\\n``. The line is assembled from the text
+    between the previous line break and the marker, the marker, and the text
+    from the marker to the next line break. Only forward substring searches
+    and a regex anchored on the literal marker are used, so the cost stays
+    linear in the text with no array of lines; a regex that must guess where
+    a line starts is many times slower on long tool output.
     """
-    pos = F.instr(output, marker)
-    head = output.substr(F.lit(1), pos - 1)
+    head = F.substring_index(output, marker, 1)
     before = F.substring_index(F.substring_index(head, "\n", -1), "\r", -1)
-    tail = output.substr(pos, F.length(output))
-    rest = F.substring_index(F.substring_index(tail, "\n", 1), "\r", 1)
-    after = tail.substr(F.length(rest) + 1, F.length(output))
-    return pos, F.concat(before, rest), after
+    after = F.regexp_extract(output, re.escape(marker) + r"([^\r\n]*)", 1)
+    return F.concat(before, F.lit(marker), after)
 
 
 def speed_text(output: Column | str) -> Column:
@@ -76,9 +77,10 @@ def speed_text(output: Column | str) -> Column:
     ``1000Mb/s`` gives ``'1000'``, ``2.5Gb/s`` gives ``'25'`` and ``Unknown!``
     gives ``''``: units are ignored on purpose, as the link monitor did.
     """
-    pos, line, _ = _first_line_with(col_of(output), "Speed:")
+    output = col_of(output)
+    line = _line_with(output, "Speed:")
     value = F.substring_index(F.substring_index(line, ":", 2), ":", -1)
-    return F.when(pos > 0, F.regexp_replace(value, r"[^0-9+]", ""))
+    return F.when(output.contains("Speed:"), F.regexp_replace(value, r"[^0-9+]", ""))
 
 
 def speed_value(text: Column | str) -> Column:
@@ -96,7 +98,8 @@ def link_status(output: Column | str) -> Column:
     0 otherwise, so ``YES`` and ``detected:yes`` are 0. No such line, two of
     them, or null output give null, which means "unknown", never "down".
     """
+    output = col_of(output)
     marker = "Link detected"
-    pos, line, after = _first_line_with(col_of(output), marker)
-    return F.when((pos > 0) & ~after.contains(marker),
-                  line.rlike(r"(^|[ \t])yes[ \t]*\z").cast("int"))
+    two_lines = output.rlike(marker + r"[^\r\n]*[\r\n][\s\S]*" + marker)
+    return F.when(output.contains(marker) & ~two_lines,
+                  _line_with(output, marker).rlike(r"(^|[ \t])yes[ \t]*\z").cast("int"))

@@ -31,10 +31,12 @@ def probe_samples(probes: DataFrame, speed: bool = True) -> DataFrame:
     """
     cols = [F.col("probe_id"), F.col("host"), F.col("interface"), F.col("ts"),
             F.col("received_at"), link_status("output").alias("status")]
-    if speed:
-        text = speed_text("output")
-        cols += [text.alias("speed_text"), speed_value(text).alias("speed")]
-    return probes.select(*cols).dropDuplicates()
+    if not speed:
+        return probes.select(*cols).dropDuplicates()
+    # The number is read from the projected text column, so the optimizer keeps
+    # one evaluation of the text extraction instead of inlining it per use.
+    parsed = probes.select(*cols, speed_text("output").alias("speed_text"))
+    return parsed.withColumn("speed", speed_value("speed_text")).dropDuplicates()
 
 
 def valid_samples(samples: DataFrame) -> DataFrame:
