@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlens.operators import catalog as cat
 from fleetlens.operators import health as hl
 from fleetlens.operators import interfaces as itf
+from fleetlens.operators import outage as otg
 from fleetlens.operators import samples as smp
 from fleetlens.operators import timeline as tl
 from fleetlens.sources.tables import Tables
@@ -171,3 +172,7 @@ def watch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itf.listing_changes(Tables(spark, tables_dir).link_listings)
+
+
+def link_outage_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return otg.link_outage_prediction(_samples(spark, tables_dir, speed=False))
