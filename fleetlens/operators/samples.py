@@ -133,11 +133,10 @@ def failing_hosts_heavy_hitters(samples: DataFrame, share: float = 0.01) -> Data
 
     Counts are exact: the grouping combines per-task partial counts before the
     shuffle, so one host owning a third of all failures is still one small
-    row per task. The total is a one-row aggregate joined back by broadcast.
+    row per task. The total is a one-row scalar subquery, evaluated once.
     """
     failed = failed_samples(samples)
     per_host = failed.groupBy("host").agg(F.count("*").alias("failed_est"))
-    total = failed.agg(F.count("*").alias("_total"))
-    return (per_host.crossJoin(F.broadcast(total))
-            .filter(F.col("failed_est") >= F.col("_total") * F.lit(share))
+    total = failed.agg(F.count("*")).scalar()
+    return (per_host.filter(F.col("failed_est") >= total * F.lit(share))
             .select("host", "failed_est"))

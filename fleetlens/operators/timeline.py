@@ -135,10 +135,10 @@ def current_link_state(samples: DataFrame) -> DataFrame:
 
 def stale_interfaces(samples: DataFrame, hours: float = 6.0) -> DataFrame:
     """Interfaces without a valid sample in the last ``hours`` before the newest probe."""
-    newest = samples.agg(F.max("ts").alias("_end"))
+    newest = samples.agg(F.max("ts")).scalar()
     per_key = samples.groupBy(*KEY).agg(
         F.max(F.when(F.col("status").isNotNull(), F.col("ts"))).alias("last_valid_ts"))
-    cutoff = F.timestamp_micros(F.unix_micros("_end") - F.lit(int(hours * 3_600_000_000)))
-    return (per_key.crossJoin(F.broadcast(newest))
+    cutoff = F.timestamp_micros(F.unix_micros(newest) - F.lit(int(hours * 3_600_000_000)))
+    return (per_key
             .filter(F.col("last_valid_ts").isNull() | (F.col("last_valid_ts") < cutoff))
             .select(*KEY, "last_valid_ts"))
