@@ -39,7 +39,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     """
     keys, carry, order = list(keys), list(carry), list(order)
     bucket = F.floor(F.unix_micros(F.col(order[0])) / F.lit(bucket_seconds * 1_000_000))
-    rows = df.withColumn("_sq_b", bucket)
+    # Rows without a key or time have no place in any sequence. Dropping them
+    # here, rather than through an inner join below, keeps the two uses of
+    # ``rows`` identical plans, so their shuffle is computed once and reused.
+    present = F.lit(True)
+    for c in [*keys, order[0]]:
+        present = present & F.col(c).isNotNull()
+    rows = df.filter(present).withColumn("_sq_b", bucket)
     payload = F.struct(*[F.col(c) for c in carry])
     sort_key = F.struct(*[F.col(c) for c in order])
     edge = F.min_by(payload, sort_key) if reverse else F.max_by(payload, sort_key)
@@ -54,7 +60,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
                    F.lit(0)).alias("_sq_offset"))
     within = Window.partitionBy(*keys, "_sq_b").orderBy(
         *[F.col(c).desc() if reverse else F.col(c).asc() for c in order])
-    out = (rows.join(summary, [*keys, "_sq_b"])
+    out = (rows.join(summary, [*keys, "_sq_b"], "left")
            .withColumn("_sq_prev", F.coalesce(F.lag(payload).over(within), F.col("_sq_before"))))
     if ordinal:
         out = out.withColumn(ordinal, F.col("_sq_offset") + F.row_number().over(within))

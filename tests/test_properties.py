@@ -52,6 +52,22 @@ def test_delay_quantiles_within_rank_bounds(spark, odd_dir):
             assert lo - 1e-6 <= r[col] <= hi + 1e-6
 
 
+def test_down_duration_quantiles_within_rank_bounds(spark, odd_dir):
+    s = samples.probe_samples(Tables(spark, odd_dir).probes, speed=False)
+    closed = timeline.link_down_intervals(s).filter(F.col("up_at").isNotNull())
+    seconds = (F.unix_micros("up_at") - F.unix_micros("down_start")) / F.lit(1_000_000.0)
+    durations = defaultdict(list)
+    for r in closed.select("host", seconds.alias("d")).collect():
+        durations[r["host"]].append(r["d"])
+    result = timeline.down_duration_quantiles(s).collect()
+    assert {r["host"] for r in result} == set(durations)
+    for r in result:
+        assert r["intervals"] == len(durations[r["host"]])
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            lo, hi = _exact_rank_bounds(durations[r["host"]], q)
+            assert lo - 1e-6 <= r[col] <= hi + 1e-6
+
+
 def test_distinct_interfaces_estimate_within_five_percent(spark, odd_dir):
     s = samples.probe_samples(Tables(spark, odd_dir).probes, speed=False)
     exact = {r["day"]: r["n"] for r in s.groupBy(samples.day_of("ts").alias("day"))
