@@ -166,16 +166,21 @@ def entity_components(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
              .filter(F.col("a") != F.col("b")).distinct().checkpoint())
     labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
+        # Each node's own label travels with the offers from its neighbours,
+        # so the new and old label end up on one row and the convergence
+        # check is a scan of the checkpointed round, not another join.
         offered = links.join(labels, links["a"] == labels["id"]).select(
-            F.col("b").alias("id"), "label")
-        spread = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
+            F.col("b").alias("id"), "label", F.lit(False).alias("_own"))
+        own = labels.select("id", "label", F.lit(True).alias("_own"))
+        spread = own.unionByName(offered).groupBy("id").agg(
+            F.min("label").alias("label"), F.min(F.when(F.col("_own"), F.col("label"))).alias("_old"))
         hop = spread.select(F.col("id").alias("_via"), F.col("label").alias("_far"))
         jumped = (spread.join(hop, spread["label"] == hop["_via"], "left")
-                  .select("id", F.least("label", F.coalesce("_far", "label")).alias("label"))
+                  .select("id", F.least("label", F.coalesce("_far", "label")).alias("label"),
+                          "_old")
                   .checkpoint())
-        changed = (jumped.join(labels.select("id", F.col("label").alias("_old")), "id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select("id", "label")
         if changed == 0:
             break
     else:
