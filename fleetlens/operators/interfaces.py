@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import is_excluded_name, lines, listing_name
+from fleetlens.functions.text import (is_excluded_name, lines, listing_name, speed_text,
+                                     speed_value)
 from fleetlens.operators.sequence import with_previous
 
 DEFAULT_SPEED_THRESHOLD = 10
@@ -58,6 +59,20 @@ def earliest_probe_speed(samples: DataFrame) -> DataFrame:
                     F.col("_f.speed").alias("speed")))
 
 
+def first_probe_speed(probes: DataFrame) -> DataFrame:
+    """:func:`earliest_probe_speed` read straight from raw probes.
+
+    Copies of a probe are identical, so the earliest raw output per
+    (host, interface) can be picked before any deduplication; the text is
+    then parsed once per interface instead of once per probe, and the
+    shuffle carries one output per interface and task.
+    """
+    first = F.min_by(F.col("output"), F.struct("ts", "probe_id"))
+    picked = probes.groupBy("host", "interface").agg(first.alias("_out"))
+    parsed = picked.select("host", "interface", speed_text("_out").alias("speed_text"))
+    return parsed.withColumn("speed", speed_value("speed_text"))
+
+
 def speed_threshold(samples: DataFrame, threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
     """Each probed interface's first speed and whether it reaches ``threshold``."""
     return earliest_probe_speed(samples).withColumn(
@@ -67,9 +82,15 @@ def speed_threshold(samples: DataFrame, threshold: int = DEFAULT_SPEED_THRESHOLD
 def discover_interfaces(listings: DataFrame, samples: DataFrame,
                         threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
     """Listed, non-excluded interfaces whose first probed speed is >= threshold."""
+    return discover_from_speeds(listings, earliest_probe_speed(samples), threshold)
+
+
+def discover_from_speeds(listings: DataFrame, speeds: DataFrame,
+                         threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
+    """:func:`discover_interfaces` given each interface's first speed."""
     names = chosen_listing_names(listings).filter(~is_excluded_name("interface"))
-    speeds = earliest_probe_speed(samples).filter(F.col("speed") >= F.lit(threshold))
-    return names.join(speeds, ["host", "interface"]).select("host", "interface", "speed")
+    fast = speeds.filter(F.col("speed") >= F.lit(threshold))
+    return names.join(fast, ["host", "interface"]).select("host", "interface", "speed")
 
 
 def watch_list(explicit: DataFrame, discovered: DataFrame) -> DataFrame:

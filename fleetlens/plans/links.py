@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlens.operators import catalog as cat
 from fleetlens.operators import health as hl
@@ -36,12 +37,15 @@ def extract_link_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def speed_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itf.speed_threshold(_samples(spark, tables_dir), SPEED_THRESHOLD)
+    speeds = itf.first_probe_speed(Tables(spark, tables_dir).probes)
+    return speeds.withColumn("selected", F.coalesce(F.col("speed") >= F.lit(SPEED_THRESHOLD),
+                                                    F.lit(False)))
 
 
 def discover_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return itf.discover_interfaces(t.link_listings, smp.probe_samples(t.probes), SPEED_THRESHOLD)
+    return itf.discover_from_speeds(t.link_listings, itf.first_probe_speed(t.probes),
+                                    SPEED_THRESHOLD)
 
 
 def watch_list(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import defaultdict
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.operators import catalog, relations, samples, timeline
+from fleetlens.operators import catalog, interfaces, relations, samples, timeline
 from fleetlens.operators.sequence import with_previous
 from fleetlens.sources.tables import Tables
 
@@ -68,6 +68,13 @@ def test_down_duration_quantiles_within_rank_bounds(spark, odd_dir):
             assert lo - 1e-6 <= r[col] <= hi + 1e-6
 
 
+def test_first_speed_from_raw_probes_equals_first_speed_of_samples(spark, odd_dir):
+    probes = Tables(spark, odd_dir).probes
+    raw = interfaces.first_probe_speed(probes)
+    parsed = interfaces.earliest_probe_speed(samples.probe_samples(probes))
+    assert raw.exceptAll(parsed).count() == 0 and parsed.exceptAll(raw).count() == 0
+
+
 def test_distinct_interfaces_estimate_within_five_percent(spark, odd_dir):
     s = samples.probe_samples(Tables(spark, odd_dir).probes, speed=False)
     exact = {r["day"]: r["n"] for r in s.groupBy(samples.day_of("ts").alias("day"))
