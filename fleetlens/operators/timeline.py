@@ -44,6 +44,26 @@ def link_flap_counts(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
                    & (F.col("status") != F.col("prev_status"))).alias("changes"))
 
 
+def flap_windows(samples: DataFrame, width_seconds: int = 3600,
+                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Per interface and tumbling window of ``ts``: valid samples and changes.
+
+    Windows are ``width_seconds`` wide and aligned to the epoch. A change is
+    counted in the window of the sample whose status differs from the
+    interface's previous valid sample, which may lie in an earlier window, so
+    summing a window series gives :func:`link_flap_counts`. Only windows with
+    at least one valid sample appear.
+    """
+    seq = with_previous(valid_samples(samples).select("probe_id", *KEY, "ts", "status"),
+                        KEY, ["status"], bucket_seconds=bucket_seconds)
+    micros = F.unix_micros("ts")
+    start = F.timestamp_micros(micros - F.pmod(micros, F.lit(width_seconds * 1_000_000)))
+    return seq.groupBy(*KEY, start.alias("window_start")).agg(
+        F.count("*").alias("samples"),
+        F.count_if(F.col("prev_status").isNotNull()
+                   & (F.col("status") != F.col("prev_status"))).alias("changes"))
+
+
 def top_flapping_interfaces(samples: DataFrame, n: int = 20,
                             bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """The ``n`` interfaces with the most changes (ties by host, interface)."""

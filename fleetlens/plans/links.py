@@ -110,6 +110,11 @@ def top_flapping_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.top_flapping_interfaces(_samples(spark, tables_dir, speed=False))
 
 
+def interface_flap_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status changes per interface and hour, to find bursts of flapping."""
+    return tl.flap_windows(_samples(spark, tables_dir, speed=False))
+
+
 def link_status_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.link_status_runs(_samples(spark, tables_dir, speed=False))
 

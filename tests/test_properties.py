@@ -75,6 +75,15 @@ def test_first_speed_from_raw_probes_equals_first_speed_of_samples(spark, odd_di
     assert raw.exceptAll(parsed).count() == 0 and parsed.exceptAll(raw).count() == 0
 
 
+def test_flap_windows_sum_to_whole_period_counts(spark, odd_dir):
+    s = samples.probe_samples(Tables(spark, odd_dir).probes, speed=False)
+    summed = (timeline.flap_windows(s, width_seconds=900, bucket_seconds=600)
+              .groupBy("host", "interface")
+              .agg(F.sum("samples").alias("samples"), F.sum("changes").alias("changes")))
+    whole = timeline.link_flap_counts(s).select("host", "interface", "samples", "changes")
+    assert summed.exceptAll(whole).count() == 0 and whole.exceptAll(summed).count() == 0
+
+
 def test_distinct_interfaces_estimate_within_five_percent(spark, odd_dir):
     s = samples.probe_samples(Tables(spark, odd_dir).probes, speed=False)
     exact = {r["day"]: r["n"] for r in s.groupBy(samples.day_of("ts").alias("day"))
