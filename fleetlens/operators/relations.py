@@ -112,29 +112,39 @@ def group_host_mismatch(processes: DataFrame, groups: DataFrame) -> DataFrame:
     return _one_sided(listed, derived, ["group_id", "host_id"], "listed_only", "derived_only")
 
 
+def _group_hosts(groups: DataFrame) -> DataFrame:
+    """Distinct ``(group_id, host_id)`` pairs from the groups' ``runsOn`` lists."""
+    return (groups.filter(F.col("entityId").isNotNull())
+            .select(F.col("entityId").alias("group_id"),
+                    F.explode(F.filter(nested_list("fromRelationships", "runsOn"),
+                                       lambda x: x.isNotNull())).alias("host_id"))
+            .distinct())
+
+
+def _service_groups(services: DataFrame) -> DataFrame:
+    """Distinct ``(service_id, group_id)`` pairs, group references normalized."""
+    return (services.filter(F.col("entityId").isNotNull())
+            .select(F.col("entityId").alias("service_id"),
+                    F.explode(normalize_group_ids(nested_list("fromRelationships", "runsOn")))
+                    .alias("group_id"))
+            # Normalized ids are never null; saying so gives every use of these
+            # pairs the same plan (an inner join would add the filter to one
+            # copy only), so one shuffle of the services serves them all.
+            .filter(F.col("group_id").isNotNull())
+            .distinct())
+
+
 def host_dependents(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
                     services: DataFrame) -> DataFrame:
     """Per host id: dependent processes, groups and services (distinct ids)."""
-    def items(c):
-        return F.filter(c, lambda x: x.isNotNull())
-
     host_ids = hosts.select(F.col("entityId").alias("host_id")).distinct()
     proc = (processes.filter(F.col("entityId").isNotNull())
             .select(F.col("entityId").alias("_id"),
-                    F.explode(items(nested_list("fromRelationships", "isProcessOf")))
-                    .alias("host_id"))
+                    F.explode(F.filter(nested_list("fromRelationships", "isProcessOf"),
+                                       lambda x: x.isNotNull())).alias("host_id"))
             .distinct())
-    grp = (groups.filter(F.col("entityId").isNotNull())
-           .select(F.col("entityId").alias("group_id"),
-                   F.explode(items(nested_list("fromRelationships", "runsOn"))).alias("host_id"))
-           .distinct())
-    svc_groups = (services.filter(F.col("entityId").isNotNull())
-                  .select(F.col("entityId").alias("_id"),
-                          F.explode(normalize_group_ids(nested_list("fromRelationships",
-                                                                    "runsOn")))
-                          .alias("group_id"))
-                  .distinct())
-    svc = svc_groups.join(grp, "group_id").select("_id", "host_id").distinct()
+    grp = _group_hosts(groups)
+    svc = _service_groups(services).join(grp, "group_id").select("service_id", "host_id").distinct()
     counts = [
         proc.groupBy("host_id").agg(F.count("*").alias("processes")),
         grp.groupBy("host_id").agg(F.count("*").alias("groups")),
@@ -145,6 +155,45 @@ def host_dependents(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
                                    for c in ("processes", "groups", "services")])
 
 
+def service_dependency_depth(hosts: DataFrame, groups: DataFrame,
+                             services: DataFrame) -> DataFrame:
+    """Per service id: the groups it runs on and the hosts behind them.
+
+    ``groups`` counts the distinct normalized group references of the
+    service and ``known_groups`` those present in the group table.
+    ``hosts`` counts the distinct host ids that the known groups run on (a
+    host shared by two of the service's groups counts once) and
+    ``known_hosts`` those present in the host table. Every non-null service id
+    gets a row; a service without references has zeros.
+
+    The service-to-host pairs are deduplicated before counting, so a group
+    running on many hosts adds one row per host, never one per repeat; the
+    joins are equi-joins on ids that adaptive execution may broadcast or split.
+    """
+    service_ids = (services.filter(F.col("entityId").isNotNull())
+                   .select(F.col("entityId").alias("service_id")).distinct())
+    svc_groups = _service_groups(services)
+    group_ids = (groups.filter(F.col("entityId").isNotNull())
+                 .select(F.col("entityId").alias("group_id")).distinct()
+                 .withColumn("_known", F.lit(True)))
+    group_counts = (svc_groups.join(group_ids, "group_id", "left")
+                    .groupBy("service_id")
+                    .agg(F.count("*").alias("groups"), F.count("_known").alias("known_groups")))
+    host_ids = (hosts.filter(F.col("entityId").isNotNull())
+                .select(F.col("entityId").alias("host_id")).distinct()
+                .withColumn("_known", F.lit(True)))
+    svc_hosts = (svc_groups.join(_group_hosts(groups), "group_id")
+                 .select("service_id", "host_id").distinct())
+    host_counts = (svc_hosts.join(host_ids, "host_id", "left")
+                   .groupBy("service_id")
+                   .agg(F.count("*").alias("hosts"), F.count("_known").alias("known_hosts")))
+    out = (service_ids.join(group_counts, "service_id", "left")
+           .join(host_counts, "service_id", "left"))
+    return out.select("service_id", *[F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+                                      for c in ("groups", "known_groups", "hosts",
+                                                "known_hosts")])
+
+
 def entity_components(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
                       services: DataFrame, max_iterations: int = 100) -> DataFrame:
     """Connected components of the undirected relationship graph.

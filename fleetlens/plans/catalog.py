@@ -40,6 +40,11 @@ def host_dependents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.host_dependents(*_four(spark, tables_dir))
 
 
+def service_dependency_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    h, _, g, s = _four(spark, tables_dir)
+    return rel.service_dependency_depth(h, g, s)
+
+
 def entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.entity_components(*_four(spark, tables_dir))
 

@@ -150,6 +150,20 @@ def test_group_id_normalization_is_idempotent(spark):
     assert twice.first()["ids"] == once.first()["ids"]
 
 
+def test_service_dependency_depth_counts_shared_hosts_once(frames):
+    from fleetlens.operators.relations import service_dependency_depth
+    out = service_dependency_depth(frames["hosts"], frames["process_groups"], frames["services"])
+    assert rows(out, "service_id", "groups", "known_groups", "hosts", "known_hosts") == [
+        ("S-1", 1, 1, 2, 2),
+        # "" and null are dropped; "ANY-OTHER-2" reads as group 2, which lists unknown HOST-X
+        ("S-2", 1, 1, 3, 2),
+        # groups 1 and 2 both run on HOST-B, counted once
+        ("S-3", 2, 2, 4, 3),
+        ("S-4", 1, 1, 0, 0),
+        ("S-5", 0, 0, 0, 0),
+    ]
+
+
 def test_csv_report_keeps_empty_null_and_spaces_apart(spark, scratch):
     df = spark.createDataFrame([("a", "", None, " x ", ", 10.0.0.1, ")],
                                "k string, e string, n string, s string, l string")
