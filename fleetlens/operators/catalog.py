@@ -8,6 +8,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions.jsontext import array_elements, object_fields
@@ -82,6 +83,46 @@ def address_inventory(hosts: DataFrame) -> DataFrame:
             .withColumn("family", address_family("address")))
 
 
+def host_address_changes(host_objects: DataFrame) -> DataFrame:
+    """Address changes of each host between successive saved responses.
+
+    ``host_objects`` are host rows parsed from responses, with ``_ord`` the
+    struct ``(fetched_at, response_id, pos)``. A host's address set in one
+    response is the union of its rows there (null items dropped, a missing
+    list read as no addresses). Each response is compared with the previous
+    response, in ``(fetched_at, response_id)`` order, that holds the same host
+    id; a row is returned where the sets differ, with the addresses added and
+    removed (sorted).
+
+    Rows are hash-partitioned by host id once; the union and the window both
+    run on that partitioning, so each task sorts only its own hosts' snapshots.
+    """
+    addresses = F.filter(F.coalesce(F.col("ipAddresses"), F.array().cast("array<string>")),
+                         lambda x: x.isNotNull())
+    snapshots = (host_objects.filter(F.col("entityId").isNotNull())
+                 .select(F.col("entityId").alias("host_id"),
+                         F.col("_ord.fetched_at").alias("fetched_at"),
+                         F.col("_ord.response_id").alias("response_id"),
+                         addresses.alias("_a"))
+                 # One shuffle by host id serves both the union and the window.
+                 .repartition("host_id")
+                 .groupBy("host_id", "fetched_at", "response_id")
+                 .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_a"))))
+                      .alias("addresses")))
+    order = Window.partitionBy("host_id").orderBy("fetched_at", "response_id")
+    prev = F.struct("fetched_at", "response_id", "addresses")
+    paired = snapshots.withColumn("_prev", F.lag(prev).over(order))
+    changed = paired.filter(F.col("_prev").isNotNull()
+                            & (F.col("_prev.addresses") != F.col("addresses")))
+    return changed.select(
+        "host_id",
+        F.col("_prev.fetched_at").alias("previous_fetched_at"),
+        F.col("_prev.response_id").alias("previous_response_id"),
+        "fetched_at", "response_id",
+        F.array_sort(F.array_except("addresses", "_prev.addresses")).alias("added"),
+        F.array_sort(F.array_except("_prev.addresses", "addresses")).alias("removed"))
+
+
 def shared_addresses(hosts: DataFrame) -> DataFrame:
     """Addresses claimed by two or more distinct host ids."""
     pairs = (hosts.select("entityId", F.explode("ipAddresses").alias("address"))

@@ -112,6 +112,12 @@ def entity_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsp.entity_json_scan(Tables(spark, tables_dir).responses)
 
 
+def host_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Host address changes between successive saved responses of the host pages."""
+    hosts = rsp.entity_collections(Tables(spark, tables_dir).responses)["hosts"]
+    return cat.host_address_changes(hosts)
+
+
 def response_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsp.response_kind_summary(Tables(spark, tables_dir).responses)
 

@@ -199,6 +199,36 @@ def test_response_gate_labels(spark):
     assert got == {i: (o, n) for i, (_, _, o, n) in enumerate(RESPONSE_CASES)}
 
 
+def test_host_address_changes_between_responses(spark):
+    import datetime as dt
+    from fleetlens.operators import catalog as cat
+    t = [dt.datetime(2026, 3, 1, h) for h in range(4)]
+    # made-up host pages: same url fetched four times, one failed fetch, one twin row
+    pages = [
+        (10, t[0], 200, '[{"entityId": "HOST-A", "ipAddresses": ["192.0.2.1"]},'
+                        ' {"entityId": "HOST-B"}]'),
+        (11, t[1], 503, 'Service Unavailable'),
+        (12, t[2], 200, '[{"entityId": "HOST-A", "ipAddresses": ["192.0.2.2", null]},'
+                        ' {"entityId": "HOST-A", "ipAddresses": ["192.0.2.1"]},'
+                        ' {"entityId": "HOST-B", "ipAddresses": []}, {"entityId": null}]'),
+        (13, t[3], 200, '[{"entityId": "HOST-A", "ipAddresses": ["192.0.2.2"]},'
+                        ' {"entityId": "HOST-B", "ipAddresses": ["2001:db8::1"]}]'),
+    ]
+    df = spark.createDataFrame(
+        [(i, "hosts", "u", ts, st, b) for i, ts, st, b in pages],
+        "response_id bigint, kind string, url string, fetched_at timestamp, status int, "
+        "body string")
+    out = cat.host_address_changes(rsp.entity_collections(df)["hosts"])
+    got = sorted((r["host_id"], r["previous_response_id"], r["response_id"], r["added"],
+                  r["removed"]) for r in out.collect())
+    assert got == [
+        ("HOST-A", 10, 12, ["192.0.2.2"], []),
+        ("HOST-A", 12, 13, [], ["192.0.2.1"]),
+        # a missing list and an empty list are both no addresses: no change at 12
+        ("HOST-B", 12, 13, ["2001:db8::1"], []),
+    ]
+
+
 def test_entity_scan_ignores_formatting_and_non_objects(spark):
     body = '[ {"entityId": "A", "displayName": "x", "extra": {"k": [1]}},\n 5, "s", {"displayName": null} ]'
     df = spark.createDataFrame([(7, "hosts", "u", 200, body)],
