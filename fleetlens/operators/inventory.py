@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from fleetlens.functions.lists import (
     empty_to_null, join_list, nested_list, normalize_group_ids, split_list,
 )
-from fleetlens.operators.joins import small_side
 
 HOST_REPORT_COLUMNS = ["entityId", "displayName", "tags", "ipAddresses", "_ord"]
 PROCESS_COLUMNS = ["entityId", "displayName", "softwareTechnologies",
@@ -88,7 +87,7 @@ def process_report(processes: DataFrame, hosts: DataFrame) -> DataFrame:
     (unknown host, no host, or two hosts) keeps one row with ``''``.
     """
     flat = flatten_processes(processes)
-    lookup = small_side(_host_addresses(hosts).drop("_host_ord"))
+    lookup = _host_addresses(hosts).drop("_host_ord")
     joined = flat.join(lookup, flat["fromRelationships_isProcessOf"] == lookup["_host_id"], "left")
     return joined.select(*PROCESS_COLUMNS[:-1],
                          F.coalesce("_host_ip", F.lit("")).alias("ipAddress"), "_ord")
@@ -109,7 +108,7 @@ def explode_group_hosts(groups: DataFrame) -> DataFrame:
 def _slot_entries(groups: DataFrame, hosts: DataFrame) -> DataFrame:
     """Slots joined to every host row with that exact id (left join)."""
     slots = explode_group_hosts(groups)
-    lookup = small_side(_host_addresses(hosts))
+    lookup = _host_addresses(hosts)
     return (slots.join(lookup, slots["host_id"] == lookup["_host_id"], "left")
             .withColumn("ipAddress", F.coalesce("_host_ip", F.lit("")))
             .drop("_host_id", "_host_ip"))
@@ -168,10 +167,10 @@ def service_report(services: DataFrame, group_lookup: DataFrame) -> DataFrame:
     gets no address.
     """
     flat = flatten_services(services)
-    lookup = small_side(group_lookup.select(
+    lookup = group_lookup.select(
         F.col("entityId").alias("_group_id"),
         F.col("toRelationships_isInstanceOf").alias("_members"),
-        F.col("ipAddress").alias("_group_ip")))
+        F.col("ipAddress").alias("_group_ip"))
     joined = flat.join(lookup, flat["fromRelationships_runsOn"] == lookup["_group_id"], "left")
     return joined.select(
         *SERVICE_COLUMNS[:-1],

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.lists import nested_list, normalize_group_ids, present_items
+from fleetlens.operators.components import connected_components
 from fleetlens.operators.inventory import _host_addresses, process_group_report
-from fleetlens.operators.joins import small_side
+from fleetlens.session import saved
 
 #: Target table of each (source kind, relation) edge type.
 EDGE_TARGETS = {
@@ -195,48 +196,20 @@ def service_dependency_depth(hosts: DataFrame, groups: DataFrame,
 
 
 def entity_components(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
-                      services: DataFrame, max_iterations: int = 100) -> DataFrame:
+                      services: DataFrame) -> DataFrame:
     """Connected components of the undirected relationship graph.
 
-    Min-label propagation: every node starts labelled with its own id; each
-    round it takes the smallest label among itself and its neighbours, then
-    jumps to its label's label. Labels only shrink and always name a node of
-    the same component, so at the fixed point every component is labelled by
-    its smallest id. Each round is checkpointed to cut the lineage.
+    Every entity and every id that a relationship names is a node; a component
+    is labelled with its smallest id.
     """
-    edges = edge_list(processes, groups, services).select("src_id", "dst_id")
-    nodes = reduce(DataFrame.unionByName, [
-        *[df.filter(F.col("entityId").isNotNull()).select(F.col("entityId").alias("id"))
-          for df in (hosts, processes, groups, services)],
-        edges.select(F.col("src_id").alias("id")), edges.select(F.col("dst_id").alias("id")),
-    ]).distinct()
-    links = (edges.select(F.col("src_id").alias("a"), F.col("dst_id").alias("b"))
-             .unionByName(edges.select(F.col("dst_id").alias("a"), F.col("src_id").alias("b")))
-             .filter(F.col("a") != F.col("b")).distinct().checkpoint())
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        # Each node's own label travels with the offers from its neighbours,
-        # so the new and old label end up on one row and the convergence
-        # check is a scan of the checkpointed round, not another join.
-        offered = links.join(labels, links["a"] == labels["id"]).select(
-            F.col("b").alias("id"), "label", F.lit(False).alias("_own"))
-        own = labels.select("id", "label", F.lit(True).alias("_own"))
-        spread = own.unionByName(offered).groupBy("id").agg(
-            F.min("label").alias("label"), F.min(F.when(F.col("_own"), F.col("label"))).alias("_old"))
-        hop = spread.select(F.col("id").alias("_via"), F.col("label").alias("_far"))
-        jumped = (spread.join(hop, spread["label"] == hop["_via"], "left")
-                  .select("id", F.least("label", F.coalesce("_far", "label")).alias("label"),
-                          "_old")
-                  .checkpoint())
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.select("id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(F.col("id").alias("entity_id"),
-                                              F.col("label").alias("component"), "size")
+    edges = edge_list(processes, groups, services)
+    listed = reduce(DataFrame.unionByName, [
+        df.select(F.col("entityId").alias("src_id"), F.col("entityId").alias("dst_id"))
+        for df in (hosts, processes, groups, services)])
+    labels = saved(connected_components(edges.select("src_id", "dst_id").unionByName(listed)),
+                   "entity-components")
+    sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "component").select(F.col("id").alias("entity_id"), "component", "size")
 
 
 def resolved_process_addresses(processes: DataFrame, hosts: DataFrame) -> DataFrame:
@@ -245,7 +218,7 @@ def resolved_process_addresses(processes: DataFrame, hosts: DataFrame) -> DataFr
         "_ord", "entityId",
         F.posexplode_outer(present_items(nested_list("fromRelationships", "isProcessOf")))
         .alias("_pos", "_host"))
-    lookup = small_side(_host_addresses(hosts))
+    lookup = _host_addresses(hosts)
     matched = items.join(lookup, items["_host"] == lookup["_host_id"], "left")
     return (matched.groupBy("_ord", "entityId")
             .agg(F.count("_host_id").alias("hosts_matched"),
@@ -263,8 +236,8 @@ def resolved_service_addresses(services: DataFrame, groups: DataFrame,
         "_ord", "entityId",
         F.posexplode_outer(normalize_group_ids(nested_list("fromRelationships", "runsOn")))
         .alias("_pos", "_group"))
-    report = small_side(process_group_report(groups, hosts).select(
-        F.col("entityId").alias("_group_id"), F.col("ipAddress").alias("_group_ip")))
+    report = process_group_report(groups, hosts).select(
+        F.col("entityId").alias("_group_id"), F.col("ipAddress").alias("_group_ip"))
     matched = items.join(report, items["_group"] == report["_group_id"], "left")
     return (matched.groupBy("_ord", "entityId")
             .agg(F.count("_group_id").alias("groups_matched"),

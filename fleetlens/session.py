@@ -8,11 +8,10 @@ without that setting gets a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job assumes: UTC timestamps and adaptive execution, which
 #: coalesces small shuffle partitions, splits skewed join partitions and turns
@@ -71,10 +70,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/fleetlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code can open a local path."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)
+def saved(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new shared folder and read it back.
+
+    This cuts the lineage, so that work is neither repeated nor lost with an
+    executor. Unlike a checkpoint, the table read back carries no partitioning:
+    a join on it shuffles anew and adaptive execution can split its hot keys.
+    """
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
