@@ -39,6 +39,11 @@ def probe_samples(probes: DataFrame, speed: bool = True) -> DataFrame:
     return parsed.withColumn("speed", speed_value("speed_text")).dropDuplicates()
 
 
+def probe_arrivals(probes: DataFrame) -> DataFrame:
+    """When each probe was taken and received, without reading its output."""
+    return probes.select("probe_id", "host", "interface", "ts", "received_at").dropDuplicates()
+
+
 def valid_samples(samples: DataFrame) -> DataFrame:
     """Samples whose status could be read (0 is a valid status)."""
     return samples.filter(F.col("status").isNotNull())

@@ -11,6 +11,7 @@ from fleetlens.operators import interfaces as itf
 from fleetlens.operators import outage as otg
 from fleetlens.operators import samples as smp
 from fleetlens.operators import timeline as tl
+from fleetlens.session import saved
 from fleetlens.sources.tables import Tables
 
 SPEED_THRESHOLD = itf.DEFAULT_SPEED_THRESHOLD
@@ -20,6 +21,10 @@ def _samples(spark: SparkSession, tables_dir: str, speed: bool = True) -> DataFr
     return smp.probe_samples(Tables(spark, tables_dir).probes, speed=speed)
 
 
+def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return smp.probe_arrivals(Tables(spark, tables_dir).probes)
+
+
 def parse_interface_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return itf.parse_interface_listing(Tables(spark, tables_dir).link_listings)
 
@@ -42,19 +47,19 @@ def speed_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                     F.lit(False)))
 
 
-def discover_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+def discover_interfaces(spark: SparkSession, tables_dir: str, threshold: int = SPEED_THRESHOLD) -> DataFrame:
     t = Tables(spark, tables_dir)
     return itf.discover_from_speeds(t.link_listings, itf.first_probe_speed(t.probes),
-                                    SPEED_THRESHOLD)
+                                    threshold)
 
 
-def watch_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+def watch_list(spark: SparkSession, tables_dir: str, threshold: int = SPEED_THRESHOLD) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return itf.watch_list(t.explicit_interfaces, discover_interfaces(spark, tables_dir))
+    return itf.watch_list(t.explicit_interfaces, discover_interfaces(spark, tables_dir, threshold))
 
 
 def probe_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smp.dedup_probes(Tables(spark, tables_dir).probes)
+    return saved(smp.dedup_probes(Tables(spark, tables_dir).probes), "distinct-probes")
 
 
 def route_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +71,7 @@ def metric_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smp.late_samples(_samples(spark, tables_dir, speed=False))
+    return smp.late_samples(_arrivals(spark, tables_dir))
 
 
 def probe_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,11 +79,11 @@ def probe_failure_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smp.probe_delay_quantiles(_samples(spark, tables_dir, speed=False))
+    return smp.probe_delay_quantiles(_arrivals(spark, tables_dir))
 
 
 def distinct_interfaces_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return smp.distinct_interfaces_approx(_samples(spark, tables_dir, speed=False))
+    return smp.distinct_interfaces_approx(_arrivals(spark, tables_dir))
 
 
 def failing_hosts_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +92,7 @@ def failing_hosts_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFra
 
 def unlisted_probe_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return itf.unlisted_probe_interfaces(smp.probe_samples(t.probes, speed=False),
-                                         t.link_listings)
+    return itf.unlisted_probe_interfaces(smp.probe_arrivals(t.probes), t.link_listings)
 
 
 def interface_speed_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +140,7 @@ def interface_speed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def probe_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.probe_gaps(_samples(spark, tables_dir, speed=False))
+    return tl.probe_gaps(_arrivals(spark, tables_dir))
 
 
 def current_link_state(spark: SparkSession, tables_dir: str) -> DataFrame:

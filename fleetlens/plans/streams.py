@@ -1,41 +1,75 @@
-"""Streaming jobs run over the probe table of a folder until it is drained.
+"""Streaming jobs over the probe table of a folder.
 
-Each run gets a new folder below the checkpoint root for its checkpoint and
-outputs; the returned DataFrame is what the sink holds at the end.
+The jobs that take only ``(spark, tables_dir)`` run until the table is drained, in a
+new work folder, and return what the sink holds. :func:`start_monitor` runs until
+it is stopped and can be resumed from its work folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from fleetlens.operators.interfaces import DEFAULT_SPEED_THRESHOLD
 from fleetlens.plans import links
 from fleetlens.session import new_work_dir
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import link_status as ls
 from fleetlens.streaming import state as st
-from fleetlens.streaming.runner import probe_stream
+from fleetlens.streaming.runner import DEFAULT_INTERVAL, probe_stream, start
 
 
 def _probes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return probe_stream(spark, tables_dir, "probes.parquet")
+    # A pattern fits a single file as well as a folder of part files.
+    return probe_stream(spark, f"{tables_dir}/probes.parque[t]")
 
 
-def saved_watch_list(spark: SparkSession, tables_dir: str, work: str) -> DataFrame:
-    """Compute the watch list once and save it, so the stream sees a fixed table."""
-    links.watch_list(spark, tables_dir).write.mode("overwrite").parquet(f"{work}/watch_list")
-    return spark.read.parquet(f"{work}/watch_list")
+def saved_watch_list(spark: SparkSession, tables_dir: str, work: str, interfaces: list[str] | None = None,
+                     threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
+    """The watch list of a work folder: made and saved once, and kept when resuming.
+
+    Given names are watched on every host that is probed, whatever their speed.
+    """
+    if interfaces:
+        watch = Tables(spark, tables_dir).probes.select("host", "interface").filter(
+            F.col("interface").isin(interfaces)).distinct()
+    else:
+        watch = links.watch_list(spark, tables_dir, threshold)
+    watch.select("host", "interface").write.mode("ignore").parquet(f"{work}/watch_list")
+    return spark.read.schema("host string, interface string").parquet(f"{work}/watch_list")
+
+
+def start_monitor(spark: SparkSession, tables_dir: str, work: str, interfaces: list[str] | None = None,
+                  interval: str | None = DEFAULT_INTERVAL,
+                  threshold: int = DEFAULT_SPEED_THRESHOLD) -> StreamingQuery:
+    """Start the interface monitor, or resume it where it stopped in ``work``.
+
+    It takes new probes every ``interval`` until the returned query is stopped; with
+    ``None`` it ends when all are read. Samples and rounds can be read meanwhile with
+    :func:`~fleetlens.streaming.link_status.valid_and_failed` and ``polling_rounds``.
+    """
+    watch = saved_watch_list(spark, tables_dir, work, interfaces, threshold)
+    stream = ls.status_stream(_probes(spark, tables_dir), watch)
+    return start(ls.sample_writer(stream, work, ls.monitor_line()), f"{work}/_checkpoint", interval)
 
 
 def link_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "link-status")
-    watch = saved_watch_list(spark, tables_dir, work)
-    return ls.link_status_samples(_probes(spark, tables_dir), watch, work)
+    return ls.link_status_samples(_probes(spark, tables_dir), saved_watch_list(spark, tables_dir, work), work)
 
 
 def interface_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = new_work_dir(spark, "interface-monitor")
-    watch = saved_watch_list(spark, tables_dir, work)
-    return ls.interface_monitor(_probes(spark, tables_dir), watch, work)
+    return ls.interface_monitor(_probes(spark, tables_dir), saved_watch_list(spark, tables_dir, work), work)
+
+
+def polling_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the monitor reports per watched interface and five-second round."""
+    work = new_work_dir(spark, "polling-monitor")
+    query = start_monitor(spark, tables_dir, work, interval=None)
+    query.awaitTermination()
+    return ls.polling_rounds(spark, work)
 
 
 def metric_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,5 +80,9 @@ def current_link_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return st.current_link_state(_probes(spark, tables_dir), new_work_dir(spark, "link-state"))
 
 
+def link_availability_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.link_availability(_probes(spark, tables_dir), new_work_dir(spark, "link-availability"))
+
+
 def link_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.link_alerts_stream(_probes(spark, tables_dir), new_work_dir(spark, "alerts"))

@@ -1,141 +1,129 @@
 """Link status samples, metric lines and the interface monitor as streams.
 
 The watch list is computed once, saved, and joined to the stream as a static
-table (a stream-static left semi join), so it stays fixed for the life of
-the query, as interface discovery at start-up intends.
-
-Collector retries repeat a probe with the same ``probe_id`` and the same
-values, including ``received_at``. Deduplication is keyed on ``probe_id``
-under a watermark on ``received_at``: first arrivals come in arrival order,
-so they are never behind the watermark, while a repeat is either still in
-the deduplication state or already behind the watermark; both drop it.
-State stays bounded by the watermark delay.
-
-Each micro-batch writes its rows to a folder named after the batch id,
-replacing what a failed earlier attempt of the same batch wrote; together
-with the checkpointed offsets this gives exactly-once output.
+table, so it stays fixed for the life of the query, restarts included.
+
+Collector retries repeat a probe with the same ``probe_id`` and the same values.
+A repeat can arrive at any time after the first, and a first arrival can be late
+by any time, so neither is told by its age: each micro-batch is compared with the
+probes kept before it, of which only those received in the same span are read.
+
+Each micro-batch writes its probes to a folder named after the batch id, replacing
+what a failed earlier attempt of the same batch wrote; together with the
+checkpointed offsets this gives exactly-once output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.text import link_status
 from fleetlens.operators.samples import DEFAULT_METRIC_KEY, metric_line
-from fleetlens.streaming.runner import read_batches, run_to_end
+from fleetlens.streaming.runner import run_to_end
 
-#: How long a probe id is remembered for deduplication, in arrival time.
-DEFAULT_DEDUP_DELAY = "1 hour"
+KEPT_SCHEMA = StructType([*[schemas.PROBES[name] for name in ("probe_id", "host", "interface", "ts", "received_at")],
+                          StructField("status", IntegerType())])
 
-SAMPLE_FIELDS = ["probe_id", "host", "interface", "ts", "status"]
-SAMPLE_SCHEMA = StructType([schemas.PROBES["probe_id"], schemas.PROBES["host"],
-                            schemas.PROBES["interface"], schemas.PROBES["ts"],
-                            StructField("status", IntegerType())])
-MONITOR_SCHEMA = StructType(SAMPLE_SCHEMA.fields + [StructField("line", StringType())])
-LEDGER_SCHEMA = StructType([schemas.PROBES["probe_id"], StructField("line", StringType())])
+#: Receives the ``(probe_id, line)`` rows of a micro-batch and its id.
+Transport = Callable[[DataFrame, int], None]
 
 
-def status_stream(probes: DataFrame, watch: DataFrame | None = None,
-                  dedup_delay: str | None = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Deduplicated probes of watched interfaces with their status (1, 0, null).
+def status_stream(probes: DataFrame, watch: DataFrame | None = None) -> DataFrame:
+    """Probes of watched interfaces with their status (1, 0, null), repeats included.
 
     ``watch`` is a static (host, interface) table; ``None`` keeps every probe.
-    ``dedup_delay`` ``None`` skips deduplication, for callers whose own state
-    discards repeats.
     """
     if watch is not None:
-        probes = probes.join(watch.select("host", "interface"), ["host", "interface"],
-                             "left_semi")
-    if dedup_delay is not None:
-        probes = (probes.withWatermark("received_at", dedup_delay)
-                  .dropDuplicatesWithinWatermark(["probe_id"]))
-    return probes.select(*SAMPLE_FIELDS[:-1], link_status("output").alias("status"))
+        probes = probes.join(watch.select("host", "interface"), ["host", "interface"], "left_semi")
+    return probes.select(*KEPT_SCHEMA.names[:-1], link_status("output").alias("status"))
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    df.write.mode("overwrite").format(fmt).save(f"{path}/batch={batch_id}")
+def kept_probes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All probes that a stream has kept in ``out_dir``, each once, with their ``batch``."""
+    path = f"{out_dir}/probes"
+    # The empty first part makes the table readable before anything has arrived.
+    spark.createDataFrame([], KEPT_SCHEMA).write.mode("ignore").parquet(f"{path}/batch=-1")
+    return spark.read.schema(StructType([*KEPT_SCHEMA, StructField("batch", LongType())])).parquet(path)
 
 
-def split_writer(out_dir: str, key: str = DEFAULT_METRIC_KEY, lines: bool = False,
-                 transport: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function writing valid samples, failures and metric lines.
+def keep_first_arrivals(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
+    """Write the probes of a micro-batch that were not kept before, and return them."""
+    spark = batch.sparkSession
+    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+    earlier = kept_probes(spark, out_dir).filter(
+        (F.col("batch") != batch_id) & F.col("received_at").between(F.lit(first), F.lit(last)))
+    path = f"{out_dir}/probes/batch={batch_id}"
+    (batch.dropDuplicates().join(earlier.select("probe_id"), "probe_id", "left_anti")
+     .select(*KEPT_SCHEMA.names).write.mode("overwrite").parquet(path))
+    return spark.read.schema(KEPT_SCHEMA).parquet(path)
 
-    Valid samples go to ``<out>/samples``, failed probes (null status) to the
-    side output ``<out>/failed``; with ``lines``, metric lines go as text to
-    ``<out>/lines`` and, with their probe ids, to ``<out>/ledger``.
-    ``transport`` receives each batch's lines DataFrame for a caller's own
-    delivery; its errors fail the batch.
-    """
 
+def valid_and_failed(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The kept samples, and the probes whose status could not be read."""
+    kept = kept_probes(spark, out_dir).drop("batch", "received_at")
+    return kept.filter(F.col("status").isNotNull()), kept.filter(F.col("status").isNull()).drop("status")
+
+
+def sample_writer(stream: DataFrame, out_dir: str, line: F.Column | None = None,
+                  transport: Transport | None = None) -> DataStreamWriter:
+    """A writer that keeps each probe once and, with ``line``, publishes metric lines.
+
+    Lines go as text to ``<out_dir>/lines``. ``transport`` is for a caller's own
+    delivery; its errors fail the micro-batch, which is then tried again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            valid = batch.filter(F.col("status").isNotNull())
-            _write_batch(batch.filter(F.col("status").isNull()), f"{out_dir}/failed", batch_id)
-            if lines:
-                valid = valid.withColumn("line", metric_line(F.col("interface"),
-                                                             F.col("status"), key))
-                _write_batch(valid.select("line"), f"{out_dir}/lines", batch_id, "text")
-                if transport is not None:
-                    transport(valid.select("probe_id", "line"), batch_id)
-            _write_batch(valid, f"{out_dir}/samples", batch_id)
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def link_status_samples(probes: DataFrame, watch: DataFrame, out_dir: str,
-                        dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+        kept = keep_first_arrivals(batch, batch_id, out_dir)
+        if line is not None:
+            lines = kept.filter(F.col("status").isNotNull()).select("probe_id", line.alias("line"))
+            lines.select("line").write.mode("overwrite").text(f"{out_dir}/lines/batch={batch_id}")
+            if transport is not None:
+                transport(lines, batch_id)
+
+    return stream.writeStream.foreachBatch(write)
+
+
+def link_status_samples(probes: DataFrame, watch: DataFrame, out_dir: str) -> DataFrame:
     """Stream watched probes to status samples until the source is drained.
 
     Returns the valid samples written (probe_id, host, interface, ts, status).
     """
-    stream = status_stream(probes, watch, dedup_delay)
-    run_to_end(stream.writeStream.foreachBatch(split_writer(out_dir)), f"{out_dir}/_checkpoint")
-    return read_batches(probes.sparkSession, f"{out_dir}/samples", SAMPLE_SCHEMA)
+    run_to_end(sample_writer(status_stream(probes, watch), out_dir), f"{out_dir}/_checkpoint")
+    return valid_and_failed(probes.sparkSession, out_dir)[0]
+
+
+def monitor_line(key: str = DEFAULT_METRIC_KEY) -> F.Column:
+    """The metric line of a watched interface."""
+    return metric_line(F.col("interface"), F.col("status"), key)
 
 
 def interface_monitor(probes: DataFrame, watch: DataFrame, out_dir: str,
-                      key: str = DEFAULT_METRIC_KEY,
-                      dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+                      key: str = DEFAULT_METRIC_KEY) -> DataFrame:
     """Stream watched probes to samples and metric lines until drained."""
-    stream = status_stream(probes, watch, dedup_delay)
-    run_to_end(stream.writeStream.foreachBatch(split_writer(out_dir, key, lines=True)),
-               f"{out_dir}/_checkpoint")
-    return read_batches(probes.sparkSession, f"{out_dir}/samples", MONITOR_SCHEMA)
+    line = monitor_line(key)
+    run_to_end(sample_writer(status_stream(probes, watch), out_dir, line), f"{out_dir}/_checkpoint")
+    return valid_and_failed(probes.sparkSession, out_dir)[0].withColumn("line", line)
 
 
-def metric_sink_writer(out_dir: str, key: str = DEFAULT_METRIC_KEY,
-                       transport: Callable[[DataFrame, int], None] | None = None):
-    """foreachBatch function publishing ``<key>,interface-name=..,host=.. status ms``."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = (batch.filter(F.col("status").isNotNull())
-                 .select("probe_id", metric_line(F.col("interface"), F.col("status"), key,
-                                                 host=F.col("host"), ts=F.col("ts"))
-                         .alias("line"))).persist()
-        try:
-            _write_batch(lines.select("line"), f"{out_dir}/lines", batch_id, "text")
-            _write_batch(lines, f"{out_dir}/ledger", batch_id)
-            if transport is not None:
-                transport(lines, batch_id)
-        finally:
-            lines.unpersist()
+def metric_sink(probes: DataFrame, out_dir: str, key: str = DEFAULT_METRIC_KEY,
+                transport: Transport | None = None) -> DataFrame:
+    """Publish ``<key>,interface-name=..,host=.. status ms`` once per valid probe.
 
-    return write
+    Returns ``(probe_id, line)`` of all lines published so far.
+    """
+    line = metric_line(F.col("interface"), F.col("status"), key, host=F.col("host"), ts=F.col("ts"))
+    run_to_end(sample_writer(status_stream(probes), out_dir, line, transport), f"{out_dir}/_checkpoint")
+    return valid_and_failed(probes.sparkSession, out_dir)[0].select("probe_id", line.alias("line"))
 
 
-def metric_sink(probes: DataFrame, out_dir: str, key: str = DEFAULT_METRIC_KEY,
-                transport: Callable[[DataFrame, int], None] | None = None,
-                dedup_delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Publish one metric line per valid probe; returns the (probe_id, line) ledger."""
-    stream = status_stream(probes, None, dedup_delay)
-    run_to_end(stream.writeStream.foreachBatch(metric_sink_writer(out_dir, key, transport)),
-               f"{out_dir}/_checkpoint")
-    return read_batches(probes.sparkSession, f"{out_dir}/ledger", LEDGER_SCHEMA)
+def polling_rounds(spark: SparkSession, out_dir: str, seconds: int = 5) -> DataFrame:
+    """Kept probes per interface and round of ``seconds``, with the last status read in it."""
+    round_start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(seconds)) * F.lit(seconds))
+    when = F.when(F.col("status").isNotNull(), F.struct("ts", "probe_id"))
+    return (kept_probes(spark, out_dir).groupBy("host", "interface", round_start.alias("round_start"))
+            .agg(F.count("*").alias("probes"), F.max_by("status", when).alias("status")))

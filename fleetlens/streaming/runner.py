@@ -1,55 +1,40 @@
-"""Starting, finishing and reading back checkpointed streaming queries."""
+"""Starting, finishing and resuming checkpointed streaming queries."""
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens import schemas
 
 #: Default trigger interval of the monitoring streams.
 DEFAULT_INTERVAL = "5 seconds"
+#: Probe files that one micro-batch takes at most, so that a backlog is worked off in parts.
+DEFAULT_FILES = 1000
 
 
-def probe_stream(spark: SparkSession, source_dir: str, file_name: str = "*.parquet",
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Probe files in ``source_dir`` (matching ``file_name``) as a stream."""
-    reader = (spark.readStream.schema(schemas.PROBES)
-              .option("pathGlobFilter", file_name))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+def probe_stream(spark: SparkSession, path: str, max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
+    """The probe files in the folder ``path`` as a stream; ``path`` may be a pattern."""
+    return (spark.readStream.schema(schemas.PROBES)
+            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
 
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = DEFAULT_INTERVAL,
-          available_now: bool = False):
-    """Start a query with a checkpoint and a processing-time or available-now trigger."""
-    writer = writer.option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif interval:
-        writer = writer.trigger(processingTime=interval)
-    return writer.start()
+def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+    """Start a query that goes on from ``checkpoint``, a micro-batch every ``interval``.
+
+    Without an interval it takes what is there and then ends.
+    """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; sink errors are raised."""
-    query = start(writer, checkpoint, available_now=True)
+    query = start(writer, checkpoint, None)
     try:
         query.awaitTermination()
     finally:
         if query.isActive:
             query.stop()
-    error = query.exception()
-    if error is not None:
+    if (error := query.exception()) is not None:
         raise error
-
-
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All per-batch Parquet outputs below ``path`` (empty if none were written)."""
-    try:
-        return (spark.read.schema(schema).option("recursiveFileLookup", "true")
-                .parquet(path))
-    except AnalysisException:
-        return spark.createDataFrame([], schema)

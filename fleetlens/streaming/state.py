@@ -9,15 +9,15 @@ from io import StringIO
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from fleetlens.streaming.link_status import status_stream
-from fleetlens.streaming.runner import read_batches, run_to_end
+from fleetlens.operators.samples import day_start
+from fleetlens.streaming.link_status import keep_first_arrivals, status_stream
+from fleetlens.streaming.runner import run_to_end
 
 # Functions of this module run in Python workers; ship them by value so
 # executors need no installed copy of the package.
@@ -50,49 +50,71 @@ def upsert_latest(table: DataFrame, updates: DataFrame) -> DataFrame:
                            .unionByName(updates.select(*STATE_SCHEMA.names)))
 
 
-def _committed_versions(spark, root: str) -> list[int]:
-    try:
-        rows = spark.read.schema("version bigint").option("recursiveFileLookup", "true").json(f"{root}/commits").collect()
-    except AnalysisException:
-        return []
-    return sorted(r["version"] for r in rows)
+class StateTable:
+    """A keyed table that every micro-batch brings up to date as a new version.
 
+    Version ``b`` is made from version ``b - 1`` and batch ``b``, so a replayed batch
+    gives the same version again. Versions that this object wrote are removed when
+    two newer ones are complete.
+    """
 
-def read_state_table(spark, root: str) -> DataFrame:
-    """The latest committed version of a keyed state table (empty if none)."""
-    versions = _committed_versions(spark, root)
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(f"{root}/v={versions[-1]}")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.written: list[int] = []
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/version=-1")
 
+    def at(self, version: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
 
-def state_table_writer(root: str):
-    """foreachBatch function upserting each batch into versioned table ``root``.
+    def latest(self) -> DataFrame:
+        """The newest version. Folders without the mark of a finished write don't count."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        files = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        done = files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(root, "version=*/_SUCCESS"))
+        return self.at(max(int(x.getPath().getParent().getName().split("=")[1]) for x in done))
 
-    Batch ``b`` reads the newest version committed before ``b``, writes the
-    merged table as version ``b`` and then commits it. A replayed batch finds
-    the same base version and rewrites the same result.
-    """
+    def write(self, table: DataFrame, version: int) -> None:
+        table.write.mode("overwrite").parquet(f"{self.path}/version={version}")
+        self.written.append(version)
+        if len(self.written) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version={self.written.pop(0)}")
+            old.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def current_link_state(probes: DataFrame, out_dir: str) -> DataFrame:
+    """Maintain the latest valid status per interface from a probe stream."""
+    table = StateTable(probes.sparkSession, f"{out_dir}/table", STATE_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        base = [v for v in _committed_versions(spark, root) if v < batch_id]
-        table = (spark.read.schema(STATE_SCHEMA).parquet(f"{root}/v={base[-1]}") if base
-                 else spark.createDataFrame([], STATE_SCHEMA))
         updates = _latest_per_key(batch.filter(F.col("status").isNotNull()))
-        upsert_latest(table, updates).write.mode("overwrite").parquet(f"{root}/v={batch_id}")
-        (spark.createDataFrame([(batch_id,)], "version bigint").coalesce(1)
-         .write.mode("overwrite").json(f"{root}/commits/{batch_id}"))
+        table.write(upsert_latest(table.at(batch_id - 1), updates), batch_id)
 
-    return write
+    run_to_end(status_stream(probes).writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
+    return table.latest()
 
 
-def current_link_state(probes: DataFrame, out_dir: str) -> DataFrame:
-    """Maintain the latest valid status per interface from a probe stream."""
-    stream = status_stream(probes)
-    run_to_end(stream.writeStream.foreachBatch(state_table_writer(f"{out_dir}/table")),
-               f"{out_dir}/_checkpoint")
-    return read_state_table(probes.sparkSession, f"{out_dir}/table")
+COUNT_SCHEMA = StructType([StructField("host", StringType()), StructField("interface", StringType()),
+                           StructField("window_start", TimestampType()), StructField("samples", LongType()),
+                           StructField("up", LongType()), StructField("failed", LongType())])
+
+
+def link_availability(probes: DataFrame, out_dir: str) -> DataFrame:
+    """Maintain the counts of each interface and UTC day, and the share of up samples.
+
+    A day is there from its first probe on; late probes correct it, repeats don't.
+    """
+    table = StateTable(probes.sparkSession, f"{out_dir}/table", COUNT_SCHEMA)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = keep_first_arrivals(batch, batch_id, out_dir).select(
+            *KEY, day_start("ts").alias("window_start"), F.col("status").isNotNull().cast("long").alias("samples"),
+            F.coalesce("status", F.lit(0)).cast("long").alias("up"),
+            F.col("status").isNull().cast("long").alias("failed"))
+        table.write(table.at(batch_id - 1).unionByName(new).groupBy(*COUNT_SCHEMA.names[:3]).agg(
+            *[F.sum(name).alias(name) for name in COUNT_SCHEMA.names[3:]]), batch_id)
+
+    run_to_end(status_stream(probes).writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
+    return table.latest().withColumn("availability", F.when(F.col("samples") > 0, F.col("up") / F.col("samples")))
 
 
 # ------------------------------------------------------------ alerts
@@ -153,7 +175,7 @@ def alert_stream(probes: DataFrame, lateness: str = "10 minutes") -> DataFrame:
     sample is dropped from the buffer by probe id, and a repeat of an emitted
     sample is at or behind the watermark, so Spark drops it as late.
     """
-    samples = status_stream(probes, None, None).filter(F.col("status").isNotNull())
+    samples = status_stream(probes).filter(F.col("status").isNotNull())
     return (samples.withWatermark("ts", lateness)
             .groupBy("host", "interface")
             .applyInPandasWithState(_alert_key_fn, ALERT_SCHEMA, _PENDING, "append",
@@ -165,4 +187,4 @@ def link_alerts_stream(probes: DataFrame, out_dir: str, lateness: str = "10 minu
     writer = alert_stream(probes, lateness).writeStream.outputMode("append").format("parquet") \
         .option("path", f"{out_dir}/alerts")
     run_to_end(writer, f"{out_dir}/_checkpoint")
-    return read_batches(probes.sparkSession, f"{out_dir}/alerts", ALERT_SCHEMA)
+    return probes.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")

@@ -8,6 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from fleetlens.operators import samples, timeline
+from fleetlens.plans import streams
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import link_status as ls
 from fleetlens.streaming import state as st
@@ -66,6 +67,63 @@ def test_status_stream_restart_equals_batch(spark, small_dir, scratch):
     assert lines.count() == result.count()
 
 
+def late_probe_files(spark, target):
+    """Five made-up probes received at hours 0, 10, 11, 2 and 12, one file each; the fourth comes twice."""
+    os.makedirs(target)
+    for number, hour in enumerate((0, 10, 11, 2, 12, 2)):
+        probe = 3 if number == 5 else number
+        when = F.timestamp_seconds(F.lit(1772323200 + 3600 * hour))
+        row = spark.range(1).select(
+            F.lit(probe).cast("long").alias("probe_id"), F.lit("HOST-1").alias("host"), F.lit("eth0").alias("interface"),
+            when.alias("ts"), when.alias("received_at"), F.lit("\tSpeed: 1000Mb/s\n\tLink detected: yes\n").alias("output"))
+        row.coalesce(1).write.parquet(f"{target}-stage/{number}")
+        part = next(f for f in os.listdir(f"{target}-stage/{number}") if f.endswith(".parquet"))
+        file = f"{target}/part-{number}.parquet"
+        shutil.copy2(f"{target}-stage/{number}/{part}", file)
+        os.utime(file, (1772323200 + number, 1772323200 + number))
+
+
+def test_late_first_arrivals_are_kept_and_repeats_are_not(spark, scratch):
+    late_probe_files(spark, f"{scratch}/probes.parquet")
+    watch = spark.createDataFrame([("HOST-1", "eth0")], "host string, interface string")
+
+    def stream():
+        return probe_stream(spark, f"{scratch}/probes.parque[t]", max_files_per_trigger=1)
+
+    for job in (lambda out: ls.metric_sink(stream(), out), lambda out: ls.interface_monitor(stream(), watch, out),
+                lambda out: ls.link_status_samples(stream(), watch, out)):
+        rows = job(f"{scratch}/{id(job)}").select("probe_id").collect()
+        assert sorted(r.probe_id for r in rows) == [0, 1, 2, 3, 4]
+    state = st.current_link_state(stream(), f"{scratch}/state").collect()
+    assert [(r.host, r.interface, r.status, r.probe_id) for r in state] == [("HOST-1", "eth0", 1, 4)]
+    days = st.link_availability(stream(), f"{scratch}/days").collect()
+    assert [(r.samples, r.up, r.failed, r.availability) for r in days] == [(5, 5, 0, 1.0)]
+
+
+def test_monitor_resumes_and_keeps_its_watch_list(spark, small_dir, scratch):
+    work = f"{scratch}/work"
+    for names in (["eth0"], ["eth1"]):
+        streams.start_monitor(spark, small_dir, work, names, interval=None).awaitTermination()
+    samples_kept, _ = ls.valid_and_failed(spark, work)
+    assert {r.interface for r in samples_kept.select("interface").distinct().collect()} <= {"eth0"}
+    assert samples_kept.count() == samples_kept.select("probe_id").distinct().count()
+    query = streams.start_monitor(spark, small_dir, work)
+    try:
+        assert query.isActive
+    finally:
+        query.stop()
+
+
+def test_state_table_resumes_from_its_checkpoint(spark, small_dir, scratch):
+    source = f"{scratch}/source"
+    files = arrival_files(spark, small_dir, source)
+    for some in (files[:2], files[2:], []):
+        publish(some, source)
+        table = st.current_link_state(probe_stream(spark, source, max_files_per_trigger=1), f"{scratch}/state")
+    expected = timeline.current_link_state(samples.probe_samples(Tables(spark, small_dir).probes, speed=False))
+    assert same(table, expected.select(*table.columns))
+
+
 def test_metric_sink_restart_adds_no_duplicates(spark, small_dir, scratch):
     source = f"{scratch}/source"
     files = arrival_files(spark, small_dir, source, pieces=4)
@@ -84,7 +142,7 @@ def test_sink_errors_are_raised(spark, small_dir, scratch):
         raise OSError("transport down")
 
     try:
-        ls.metric_sink(probe_stream(spark, small_dir, "probes.parquet"), f"{scratch}/x",
+        ls.metric_sink(probe_stream(spark, f"{small_dir}/probes.parque[t]"), f"{scratch}/x",
                        transport=broken)
     except Exception as err:
         assert "transport down" in str(err)
@@ -105,7 +163,7 @@ def test_state_table_split_equals_batch(spark, small_dir, scratch):
 
 def test_alert_stream_equals_batch_up_to_watermark(spark, small_dir, scratch):
     probes = Tables(spark, small_dir).probes
-    alerts = st.link_alerts_stream(probe_stream(spark, small_dir, "probes.parquet"),
+    alerts = st.link_alerts_stream(probe_stream(spark, f"{small_dir}/probes.parque[t]"),
                                    f"{scratch}/alerts", lateness="1 second")
     newest = probes.agg(F.max("ts")).first()[0]
     batch = timeline.link_alerts(samples.probe_samples(probes, speed=False))
