@@ -8,17 +8,34 @@ from pyspark.sql import functions as F
 from fleetlens.functions.lists import col_of
 
 
+#: Only JSON as the standard has it: no single quotes, no NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def array_elements(text: Column | str) -> Column:
     """Elements of a JSON array as compact JSON text, or null.
 
-    Null unless the text (blanks around it ignored) is one JSON array:
-    objects, HTML, ``''`` and truncated text give null. Whitespace inside
-    valid JSON does not matter. String elements come back unquoted.
+    Null unless the text (blanks around it ignored) is exactly one valid JSON
+    array: objects, HTML, ``''``, truncated text and several arrays in a row give
+    null. String elements come back without their quotes, but those that would
+    then look like an object keep one in front.
     """
     text = col_of(text)
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.when(trimmed.startswith("[") & trimmed.endswith("]"),
-                  F.from_json(text, "array<string>"))
+    # Inside another array, whatever follows the first value is read as well.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    first = F.when((F.size(whole) == 1) & F.ltrim(F.regexp_replace(text, r"^\s+", "")).startswith("["),
+                   F.get(whole, F.lit(0)))
+    elements = F.from_json(first, "array<string>", _STRICT)
+    kinds = F.from_json(first, "array<variant>", _STRICT)
+    told_apart = F.zip_with(elements, kinds, lambda element, kind: F.when(
+        element.startswith("{") & (F.schema_of_variant(kind) == "STRING"), F.concat(F.lit('"'), element))
+        .otherwise(element))
+    return F.when(first.contains('"{') | F.lower(first).contains(r"\u007b"), told_apart).otherwise(elements)
+
+
+def string_field(value: Column) -> Column:
+    """A field parsed as ``variant``, if it is a JSON string; else null."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
 def is_object(element: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetlens.functions.jsontext import array_elements, object_fields
+from fleetlens.functions.jsontext import array_elements, object_fields, string_field
 from fleetlens.functions.network import address_family
 
 KINDS = ("host", "process", "process_group", "service")
@@ -47,11 +47,11 @@ def json_objects(df: DataFrame, column: str, ddl: str) -> DataFrame:
 def tag_inventory(hosts, processes, groups, services) -> DataFrame:
     """One row per tag object of every entity: context, key and value."""
     stacked = entities(hosts, processes, groups, services, "entityId", "_ord", "tags")
-    tags = json_objects(stacked, "tags", "context string, key string, value string")
+    tags = json_objects(stacked, "tags", "context variant, key variant, value variant")
     return tags.select("kind", "entityId", "_ord", "pos",
-                       F.col("_obj.context").alias("context"),
-                       F.col("_obj.key").alias("tag_key"),
-                       F.col("_obj.value").alias("tag_value"))
+                       string_field(F.col("_obj.context")).alias("context"),
+                       string_field(F.col("_obj.key")).alias("tag_key"),
+                       string_field(F.col("_obj.value")).alias("tag_value"))
 
 
 def tag_value_counts(tag_rows: DataFrame) -> DataFrame:
@@ -67,10 +67,10 @@ def technology_inventory(processes, groups, services) -> DataFrame:
                               ("service", services))]
     stacked = reduce(DataFrame.unionByName, parts)
     tech = json_objects(stacked, "softwareTechnologies",
-                        "type string, edition string, version string")
-    return (tech.select("kind", "entityId", F.col("_obj.type").alias("type"),
-                        F.col("_obj.edition").alias("edition"),
-                        F.col("_obj.version").alias("version"))
+                        "type variant, edition variant, version variant")
+    return (tech.select("kind", "entityId", string_field(F.col("_obj.type")).alias("type"),
+                        string_field(F.col("_obj.edition")).alias("edition"),
+                        string_field(F.col("_obj.version")).alias("version"))
             .groupBy("kind", "type", "edition", "version")
             .agg(F.count_distinct("entityId").alias("entities"),
                  F.count("*").alias("elements")))

@@ -114,7 +114,7 @@ def entity_json_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def host_address_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host address changes between successive saved responses of the host pages."""
-    hosts = rsp.entity_collections(Tables(spark, tables_dir).responses)["hosts"]
+    hosts = rsp.entity_collections(rsp.label_responses(Tables(spark, tables_dir).responses))["hosts"]
     return cat.host_address_changes(hosts)
 
 

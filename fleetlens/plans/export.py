@@ -1,10 +1,9 @@
 """Whole inventory export jobs: four reports written, stacked result returned.
 
 The reports keep the spreadsheet column names (with their dots) and order.
-Everything is read and planned before the first write, so an input that
-cannot be read fails the job without touching earlier output. The group
-report is written first and read back for the service lookup, with ``''``
-read as null, exactly as the service report expects.
+All four are complete before any earlier output is replaced. The group report
+is written first and read back for the service lookup, with ``''`` read as
+null, exactly as the service report expects.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.operators import inventory as inv
-from fleetlens.session import new_work_dir
+from fleetlens.session import new_work_dir, saved
 from fleetlens.sources import responses as rsp
 from fleetlens.sources.reports import read_report, write_report
 from fleetlens.sources.tables import Tables
@@ -75,21 +74,23 @@ def stacked(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def export_reports(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
                    services: DataFrame, out_dir: str, csv: bool = False) -> DataFrame:
-    """Build and write the four reports below ``out_dir``; return them stacked."""
+    """Build the four reports, write them below ``out_dir`` and return them stacked.
+
+    They are built in a new work folder first; ``out_dir`` is written only when all
+    of them are complete, so an input that cannot be read leaves it as it was.
+    """
     spark = hosts.sparkSession
-    host_sheet = _as_sheet(inv.host_report(hosts), "hosts")
-    process_sheet = _as_sheet(inv.process_report(processes, hosts), "processes")
-    group_sheet = _as_sheet(inv.process_group_report(groups, hosts), "process_groups")
-    write_report(group_sheet, f"{out_dir}/process_groups")
-    lookup = _from_sheet(read_report(spark, f"{out_dir}/process_groups"), "process_groups")
-    service_sheet = _as_sheet(inv.service_report(services, lookup),
-                              "services")
-    for kind, sheet in (("hosts", host_sheet), ("processes", process_sheet),
-                        ("services", service_sheet)):
-        write_report(sheet, f"{out_dir}/{kind}")
-    if csv:
-        for kind in REPORT_COLUMNS:
-            write_report(spark.read.parquet(f"{out_dir}/{kind}"), f"{out_dir}/csv/{kind}", "csv")
+    built = new_work_dir(spark, "reports")
+    write_report(_as_sheet(inv.process_group_report(groups, hosts), "process_groups"), f"{built}/process_groups")
+    lookup = _from_sheet(read_report(spark, f"{built}/process_groups"), "process_groups")
+    for kind, report in (("hosts", inv.host_report(hosts)), ("processes", inv.process_report(processes, hosts)),
+                         ("services", inv.service_report(services, lookup))):
+        write_report(_as_sheet(report, kind), f"{built}/{kind}")
+    for kind in REPORT_COLUMNS:
+        report = spark.read.parquet(f"{built}/{kind}")
+        write_report(report, f"{out_dir}/{kind}")
+        if csv:
+            write_report(report, f"{out_dir}/csv/{kind}", "csv")
     return stacked(spark, out_dir)
 
 
@@ -111,13 +112,13 @@ def export_from_responses(responses: DataFrame, out_dir: str) -> DataFrame:
     response. Unusable responses are written to ``<out_dir>/quarantine``
     with their label and url.
     """
-    labelled = rsp.label_responses(responses)
+    labelled = saved(rsp.label_responses(responses), "labelled-responses")
     usable = {r["kind"] for r in labelled.filter(F.col("outcome").isin(*rsp.USABLE))
               .select("kind").distinct().collect()}
     missing = sorted(set(rsp.KIND_TABLES) - usable)
     if missing:
         raise UnusableResponses(f"no usable response for: {', '.join(missing)}")
-    collections = rsp.entity_collections(responses)
+    collections = rsp.entity_collections(labelled)
     (labelled.filter(F.col("outcome").isin(*rsp.FAILED))
      .select("response_id", "kind", "url", "status", "fetched_at", "outcome")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))

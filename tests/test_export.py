@@ -69,12 +69,21 @@ def test_responses_without_a_usable_kind_write_nothing(spark, scratch):
 def test_from_responses_quarantines_failed_responses(spark, odd_dir, scratch):
     responses = Tables(spark, odd_dir).responses
     out = os.path.join(scratch, "export")
-    try:
-        result = export.export_from_responses(responses, out)
-    except export.UnusableResponses:
-        assert not os.path.exists(out)
-        return
+    result = export.export_from_responses(responses, out)
     failed = rsp.label_responses(responses).filter(F.col("outcome").isin(*rsp.FAILED))
     assert spark.read.parquet(f"{out}/quarantine").count() == failed.count()
     assert result.count() == sum(spark.read.parquet(f"{out}/{kind}").count()
                                  for kind in export.REPORT_COLUMNS)
+
+
+def test_unreadable_input_leaves_earlier_reports(spark, small_dir, scratch):
+    t = Tables(spark, small_dir)
+    out = os.path.join(scratch, "reports")
+    before = export.export_reports(t.hosts, t.processes, t.process_groups, t.services, out).count()
+    broken = os.path.join(scratch, "services.parquet")
+    with open(broken, "w") as file:
+        file.write("not a table")
+    services = spark.read.schema(t.services.schema).parquet(broken)
+    with pytest.raises(Exception, match="services.parquet"):
+        export.export_reports(t.hosts.limit(1), t.processes, t.process_groups, services, out)
+    assert export.stacked(spark, out).count() == before

@@ -218,7 +218,7 @@ def test_host_address_changes_between_responses(spark):
         [(i, "hosts", "u", ts, st, b) for i, ts, st, b in pages],
         "response_id bigint, kind string, url string, fetched_at timestamp, status int, "
         "body string")
-    out = cat.host_address_changes(rsp.entity_collections(df)["hosts"])
+    out = cat.host_address_changes(rsp.entity_collections(rsp.label_responses(df))["hosts"])
     got = sorted((r["host_id"], r["previous_response_id"], r["response_id"], r["added"],
                   r["removed"]) for r in out.collect())
     assert got == [
