@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash fingerprints within a few bits.
 
-Fingerprints are compared by way of their segment popcounts: 64 bits are cut
-into 16 segments and each is replaced by its number of set bits. Flipping one
+Fingerprints are compared by way of their segment popcounts: the bits are cut
+into 21 segments of three and each is replaced by its number of set bits. Flipping one
 bit moves one of these numbers by one, so the Manhattan distance of two such
 points never exceeds the bit distance of the fingerprints. A range join on the
 grid of these points therefore finds every pair within the allowed distance;
@@ -28,7 +28,7 @@ from fleetlens.llm.words import per_doc, slices, split
 from fleetlens.operators.components import connected_components
 from fleetlens.session import saved
 
-SEGMENTS = 16
+SEGMENTS = 21
 _LANES = np.uint64(0x0101010101010101)
 
 
@@ -105,21 +105,22 @@ def _ball(radius: int, size: int) -> list[tuple[int, ...]]:
 
 
 def _steps(radius: int) -> list[int]:
-    """Offsets to the grid points within ``radius``; a point packs its 16 counts by 4 bits."""
+    """Offsets to the grid points within ``radius``; a point packs its counts by 3 bits."""
     found = {0}
     for _ in range(radius):
-        found |= {x + sign * (1 << 4 * s) for x in found for s in range(SEGMENTS) for sign in (1, -1)}
+        found |= {x + sign * (1 << 3 * s) for x in found for s in range(SEGMENTS) for sign in (1, -1)}
     return sorted(found)
 
 
 def _grid_point(bits: Column) -> Column:
-    """Popcounts of the 16 segments, each in the place of the 4 bits it counts.
+    """Popcounts of the segments, each in the place of the 3 bits it counts.
 
-    The constant added keeps sums with a few steps inside a signed 64-bit number.
+    The last bit is left out, which keeps the distance a lower bound and leaves
+    room for the sign.
     """
-    one_in_four = F.lit(0x1111111111111111)
-    counts = [F.shiftrightunsigned(bits, i).bitwiseAND(one_in_four) for i in range(4)]
-    return counts[0] + counts[1] + counts[2] + counts[3] - F.lit(5 << 60)
+    one_in_three = F.lit(sum(1 << 3 * s for s in range(SEGMENTS)))
+    first, second, third = (F.shiftrightunsigned(bits, i).bitwiseAND(one_in_three) for i in range(3))
+    return first + second + third
 
 
 def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
