@@ -28,8 +28,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of every group of near duplicates."""
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    return docs.join(saved(groups.select(F.col("component_id").alias("doc_id")).distinct(), "kept-documents"),
-                     "doc_id", "left_semi").select(*docs.columns)
+    kept = saved(groups.select(F.col("component_id").alias("doc_id")).distinct(), "kept-documents")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -123,7 +123,8 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
                           F.col("others").alias("repeats_of")), "repeated-passages")
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line, i: ~F.array_contains("_deleted", i))
-    return (kept.join(found, kept["doc_id"] == found["of"], "left")
+    # Merged at every size: texts move once, whether or not the other side is small.
+    return (kept.join(found.hint("merge"), kept["doc_id"] == found["of"], "left")
             .withColumn("text", F.when(F.col("of").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
             .withColumn("deleted_lines", F.coalesce(F.size("_deleted"), F.lit(0)))
             .drop("of", "_deleted"))

@@ -140,7 +140,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
                   "mix-parts")
     taken = F.round((F.floor(copies) + F.coalesce("part", F.lit(0.0))) * F.col("size")).cast("long")
     chosen = wanted.join(parts, "row", "left").select("row", "source_size", "target", taken.alias("taken"))
-    return table.join(chosen, "row").drop("row")
+    return table.join(chosen.hint("merge"), "row").drop("row")
 
 
 def take_words(mixed: DataFrame) -> DataFrame:
