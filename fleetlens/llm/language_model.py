@@ -42,7 +42,7 @@ def encode(docs: DataFrame) -> DataFrame:
     """Blocks of documents as token numbers, with the block's own vocabulary.
 
     ``docs`` has ``doc_id, text, learned``. ``codes`` are the numbers of all tokens
-    in a row, ``tokens`` the hashes they stand for, ``tails`` the classes by last
+    in a row, as short as the vocabulary allows, ``tokens`` the hashes they stand for, ``tails`` the classes by last
     letters and ``counts`` how often each occurs in documents to learn from.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +63,7 @@ def encode(docs: DataFrame) -> DataFrame:
                 seen = np.bincount(codes, np.repeat(learned, counts + 1), len(first)).astype(np.int32)
                 yield pa.record_batch([pa.array([x], field.type) for x, field in zip(
                     (block, part.column("doc_id").to_pylist(), learned, (counts + 1).astype(np.int32),
-                     codes.astype("<i4").tobytes(), tokens[first].view(np.int64), tails[first].astype(np.int32), seen),
+                     codes.astype(np.min_scalar_type(len(first))).tobytes(), tokens[first].view(np.int64), tails[first].astype(np.int32), seen),
                     _BLOCK_TYPES, strict=True)], schema=_BLOCK_TYPES)
                 block += 1
 
@@ -95,7 +95,10 @@ class Model:
 
     def class_errors(self, rows: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log probability of the true classes, and all probabilities less the truth."""
-        logits = self.class_logs + self.weights[rows].sum(1)
+        logits = self.weights[rows[:, 0]]
+        for feature in range(1, rows.shape[1]):
+            logits += self.weights[rows[:, feature]]
+        logits += self.class_logs
         logits -= logits.max(1, keepdims=True)
         odds = np.exp(logits)
         total = odds.sum(1)
@@ -121,9 +124,9 @@ def _features(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    codes = np.frombuffer(row["codes"], "<i4")
-    return (codes, np.asarray(row["tokens"], np.int64).view(np.uint64), np.asarray(row["tails"], np.int64),
-            np.asarray(row["sizes"], np.int64))
+    sizes = np.asarray(row["sizes"], np.int64)
+    codes = np.frombuffer(row["codes"], f"u{len(row['codes']) // int(sizes.sum())}")
+    return codes, np.asarray(row["tokens"], np.int64).view(np.uint64), np.asarray(row["tails"], np.int64), sizes
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -153,11 +156,12 @@ def _train_weights(blocks: DataFrame, start: Model, rate: float = 0.15) -> np.nd
                     chosen = learned[at:at + STEP]
                     rows = features[chosen]
                     _, errors = model.class_errors(rows, truth[chosen])
-                    places = rows[:, :, None] * CLASSES + np.arange(CLASSES)
                     gradient = np.zeros(ROWS * CLASSES)
-                    for f in range(rows.shape[1]):
-                        gradient += np.bincount(places[:, f].ravel(), errors.ravel(), ROWS * CLASSES)
-                        uses += np.bincount(rows[:, f], minlength=ROWS)
+                    flat = errors.ravel().astype(np.float64)
+                    for feature in rows.T:
+                        places = (feature[:, None] * CLASSES + np.arange(CLASSES)).ravel()
+                        gradient += np.bincount(places, flat, ROWS * CLASSES)
+                        uses += np.bincount(feature, minlength=ROWS)
                     gradient = gradient.reshape(ROWS, CLASSES)
                     seen += gradient * gradient
                     model.weights -= (rate * gradient / np.sqrt(seen)).astype(np.float32)
@@ -188,7 +192,8 @@ def train(blocks: DataFrame, counts: DataFrame) -> Model:
     for token, tail, weight in counts.groupBy(F.when(own, F.col("token")), F.when(~own, F.col("tail"))).agg(
             F.sum(F.col("count") + 0.5)).collect():
         mass[tail if token is None else [int(END), *top].index(token)] += weight
-    start = Model(total, kinds, frequent, np.log(mass / mass.sum()), np.zeros((ROWS, CLASSES), np.float32))
+    start = Model(total, kinds, frequent, np.log(mass / mass.sum()).astype(np.float32),
+                  np.zeros((ROWS, CLASSES), np.float32))
     start.weights = _train_weights(blocks, start)
     return start
 

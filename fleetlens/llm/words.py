@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text handled at a time, in bytes. Temporary arrays take about 30 times that.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
