@@ -5,7 +5,8 @@ first document that has it, so a line of a million documents makes one candidate
 for each of them, and none has to be left out as too frequent. Each document is
 then aligned with the ones pointed at, as patience diff does: lines that both have
 once are anchors, the longest run of anchors in the same order in both is kept,
-and blocks grow from them over equal neighbours. Aligned blocks go from the later
+and blocks grow from them over equal neighbours. Lines left over, because they were
+moved or repeated, make blocks of their own. Aligned blocks go from the later
 document, unless they are short.
 """
 
@@ -51,20 +52,15 @@ def repeated_blocks(matches: list[tuple[int, int, int]], least_words: int) -> se
     words = {here: count for here, _, count in matches}
     times = Counter(there.values())
     anchors = _in_order(sorted((a, b) for a, b in there.items() if times[b] == 1))
-    if not anchors:  # only lines that are repeated here: their first places stand for them
-        first: dict[int, int] = {}
-        for here in sorted(there):
-            first.setdefault(there[here], here)
-        anchors = _in_order(sorted((a, b) for b, a in first.items()))
     out: set[int] = set()
     done: set[int] = set()
-    for here, _ in anchors:
+    for here in [*(here for here, _ in anchors), *sorted(there)]:
         if here in done:
             continue
         block = {here}
         for step in (1, -1):
             at = here
-            while there.get(at + step, -2) in (there[at] + step, there[at]):
+            while at + step not in done and there.get(at + step, -2) in (there[at] + step, there[at]):
                 at += step
                 block.add(at)
         done |= block

@@ -105,7 +105,7 @@ def pivotal_rounding(docs: DataFrame) -> DataFrame:
     done, groups, level = [], F.col("documents"), 0
     while most > 1:
         most, groups, level = -(-most // GROUP), F.ceil(groups / GROUP), level + 1
-        group = F.pmod(F.xxhash64(F.lit(level), "doc.row"), groups)
+        group = F.pmod(F.xxhash64(F.lit(level), "doc.doc_id"), groups)
         rounded = saved(left.groupBy("source", "documents", group.alias("group"))
                         .agg(_round_group(F.sort_array(F.collect_list("doc"))).alias("docs"))
                         .select("source", "documents", F.posexplode("docs").alias("at", "doc"),
