@@ -1,5 +1,7 @@
 """Delete passages that an earlier document already has, by aligning pairs.
 
+Texts are cut at line breaks and behind sentences, so that a passage is also found
+where it stands inside a longer line; what lies between two cuts is a line here.
 Documents that share lines are found through line hashes. A line points at the
 first document that has it, so a line of a million documents makes one candidate
 for each of them, and none has to be left out as too frequent. Each document is
@@ -7,7 +9,8 @@ then aligned with the ones pointed at, as patience diff does: lines that both ha
 once are anchors, the longest run of anchors in the same order in both is kept,
 and blocks grow from them over equal neighbours. Lines left over, because they were
 moved or repeated, make blocks of their own. Aligned blocks go from the later
-document, unless they are short.
+document, unless they are short. A short line that earlier documents have goes too
+where the lines around it go.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from fleetlens.session import saved
 #: Words that an aligned block has at least to be deleted.
 LEAST_WORDS = 10
 
+#: Where texts are cut. Blank lines stay with the line before them.
+_CUT = r"(?<=\n|[.!?] )(?=[^\n])"
+_BLANKS = " \t\r\n"
+
 
 def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest part of ``pairs``, sorted by the first, that rises in the second too."""
@@ -71,8 +78,8 @@ def repeated_blocks(matches: list[tuple[int, int, int]], least_words: int) -> se
 
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, matches)``: the lines of a document that an earlier one has too."""
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-             .withColumn("text", F.trim("text")).filter("text <> ''")
+    lines = (docs.select("doc_id", F.posexplode(F.split("text", _CUT)).alias("line", "text"))
+             .withColumn("text", F.trim("text", F.lit(_BLANKS))).filter("text <> ''")
              .select("doc_id", "line", F.xxhash64("text").alias("hash"), F.hash("text").alias("check"),
                      F.size(F.split("text", r"\s+")).alias("words")))
     first = saved(lines.groupBy("hash", "check").agg(
@@ -85,7 +92,10 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``(doc_id, deleted, others)``: line numbers to delete and the documents that have them."""
+    """``(doc_id, deleted, others)``: for each line whether to delete it, and the documents that have them.
+
+    ``deleted`` ends with the last line to delete.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, deleted, others = [], [], []
@@ -95,13 +105,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                     pairs[m["other"]].append((m["line"], m["there"], m["words"]))
                 blocks = {other: repeated_blocks(found, least_words) for other, found in pairs.items()}
                 if lines := set().union(*blocks.values()):
+                    lines |= {m["line"] for m in row["matches"] if {m["line"] - 1, m["line"] + 1} <= lines}
                     ids.append(row["doc_id"])
-                    deleted.append(sorted(lines))
+                    deleted.append([line in lines for line in range(max(lines) + 1)])
                     others.append(sorted(other for other, block in blocks.items() if block))
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(deleted, pa.list_(pa.int32())),
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(deleted, pa.list_(pa.bool_())),
                                    pa.array(others, pa.list_(pa.int64()))], ["doc_id", "deleted", "others"])
 
-    return _repeated_lines(docs).mapInArrow(run, "doc_id long, deleted array<int>, others array<long>")
+    return _repeated_lines(docs).mapInArrow(run, "doc_id long, deleted array<boolean>, others array<long>")
 
 
 def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -111,18 +122,19 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     documents that have them, null if there are none. Earlier means a smaller
     ``doc_id``; rows with the same id are not compared with each other. A copy of an
     earlier document is left with an empty text. Null and empty texts stay as they
-    are. All other columns are kept, except for those named like an added one.
+    are; a changed text loses blanks at its end. All other columns are kept, except
+    for those named like an added one.
     """
     kept = docs.drop("deleted_lines", "repeats_of")
     found = saved(repeated_passages(kept.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), least_words)
                   .select(F.col("doc_id").alias("of"), F.col("deleted").alias("_deleted"),
                           F.col("others").alias("repeats_of")), "repeated-passages")
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line, i: ~F.array_contains("_deleted", i))
+    left = F.filter(F.split("text", _CUT), lambda line, i: ~F.coalesce(F.get("_deleted", i), F.lit(False)))
+    text = F.rtrim(F.array_join(left, ""), F.lit(_BLANKS))
     # Merged at every size: texts move once, whether or not the other side is small.
     return (kept.join(found.hint("merge"), kept["doc_id"] == found["of"], "left")
-            .withColumn("text", F.when(F.col("of").isNull(), F.col("text")).otherwise(F.array_join(left, "\n")))
-            .withColumn("deleted_lines", F.coalesce(F.size("_deleted"), F.lit(0)))
+            .withColumn("text", F.when(F.col("of").isNull(), F.col("text")).otherwise(text))
+            .withColumn("deleted_lines", F.coalesce(F.size(F.filter("_deleted", lambda x: x)), F.lit(0)))
             .drop("of", "_deleted"))
 
 
