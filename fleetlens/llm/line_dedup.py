@@ -10,7 +10,7 @@ once are anchors, the longest run of anchors in the same order in both is kept,
 and blocks grow from them over equal neighbours. Lines left over, because they were
 moved or repeated, make blocks of their own. Aligned blocks go from the later
 document, unless they are short. A short line that earlier documents have goes too
-where the lines around it go.
+where the lines around it go, so that nothing is left of a copy.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from fleetlens.session import saved
 LEAST_WORDS = 10
 
 #: Where texts are cut. Blank lines stay with the line before them.
-_CUT = r"(?<=\n|[.!?] )(?=[^\n])"
+_CUT = r"(?<=\n|[^.!?][.!?] )(?=[^\n])"
 _BLANKS = " \t\r\n"
 
 
@@ -76,17 +76,30 @@ def repeated_blocks(matches: list[tuple[int, int, int]], least_words: int) -> se
     return out
 
 
+def _with_enclosed(deleted: set[int], held: set[int], lines: int) -> set[int]:
+    """``deleted`` and the ``held`` lines between them, up to the ends of a text of so many lines."""
+    behind, before = deleted | {-1}, deleted | {lines}
+    for line in sorted(held):
+        if line - 1 in behind:
+            behind.add(line)
+    for line in sorted(held, reverse=True):
+        if line + 1 in before:
+            before.add(line)
+    return deleted | (behind & before)
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, matches)``: the lines of a document that an earlier one has too."""
-    lines = (docs.select("doc_id", F.posexplode(F.split("text", _CUT)).alias("line", "text"))
+    """``(doc_id, lines, matches)``: the lines of a document that an earlier one has too, and how many it has."""
+    lines = (docs.select("doc_id", F.split("text", _CUT).alias("parts"))
+             .select("doc_id", F.size("parts").alias("lines"), F.posexplode("parts").alias("line", "text"))
              .withColumn("text", F.trim("text", F.lit(_BLANKS))).filter("text <> ''")
-             .select("doc_id", "line", F.xxhash64("text").alias("hash"), F.hash("text").alias("check"),
+             .select("doc_id", "lines", "line", F.xxhash64("text").alias("hash"), F.hash("text").alias("check"),
                      F.size(F.split("text", r"\s+")).alias("words")))
     first = saved(lines.groupBy("hash", "check").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
         .filter("last > first.doc_id").select("hash", "check", "first"), "repeated-lines")
     return (lines.join(first, ["hash", "check"]).filter("doc_id > first.doc_id")
-            .groupBy("doc_id").agg(F.collect_set(F.struct(
+            .groupBy("doc_id").agg(F.max("lines").alias("lines"), F.collect_set(F.struct(
                 F.col("first.doc_id").alias("other"), "line", F.col("first.line").alias("there"), "words"))
                 .alias("matches")))
 
@@ -105,7 +118,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
                     pairs[m["other"]].append((m["line"], m["there"], m["words"]))
                 blocks = {other: repeated_blocks(found, least_words) for other, found in pairs.items()}
                 if lines := set().union(*blocks.values()):
-                    lines |= {m["line"] for m in row["matches"] if {m["line"] - 1, m["line"] + 1} <= lines}
+                    lines = _with_enclosed(lines, {m["line"] for m in row["matches"]}, row["lines"])
                     ids.append(row["doc_id"])
                     deleted.append([line in lines for line in range(max(lines) + 1)])
                     others.append(sorted(other for other, block in blocks.items() if block))

@@ -115,11 +115,12 @@ def test_repeated_passages_go_from_inside_longer_lines(spark):
     first = [" ".join(f"s{line}w{i}" for i in range(7)) + "." for line in range(12)]
     edited = [*first[:4], "Another sentence stands here.", *first[5:9], "A last one."]
     texts = [" ".join(first), "Own start. " + " ".join(first[2:9]) + " Own end.\n\nNext line.\n", " ".join(edited),
-             "Own words. " + first[0] + " More words."]
+             "Own words. " + first[0] + " More words.", "Short. " + " ".join(edited), "Short. " + " ".join(edited)]
     rows = [(i, text, "s", "c") for i, text in enumerate(texts)]
     found = line_dedup.delete_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {r.doc_id: r.text for r in found} == {
-        0: texts[0], 1: "Own start. Own end.\n\nNext line.", 2: "Another sentence stands here. A last one.", 3: texts[3]}
+        0: texts[0], 1: "Own start. Own end.\n\nNext line.", 2: "Another sentence stands here. A last one.", 3: texts[3],
+        4: "Short.", 5: ""}
 
 
 def test_phrases_and_notices(spark, no_docs):
