@@ -19,16 +19,20 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from fleetlens.llm.words import Words, slices, split
 from fleetlens.session import saved
 
 #: Words that an aligned block has at least to be deleted.
 LEAST_WORDS = 10
 
-#: Where texts are cut. Blank lines stay with the line before them.
+#: Where texts are cut, as :func:`line_starts` has it too. Blank lines stay with the line before them.
 _CUT = r"(?<=\n|[^.!?][.!?] )(?=[^\n])"
+_MARK = np.zeros(256, bool)
+_MARK[np.frombuffer(b".!?", np.uint8)] = True
 _BLANKS = " \t\r\n"
 
 
@@ -88,13 +92,49 @@ def _with_enclosed(deleted: set[int], held: set[int], lines: int) -> set[int]:
     return deleted | (behind & before)
 
 
+def line_starts(words: Words) -> np.ndarray:
+    """Where the lines of a batch of texts start."""
+    data, texts = words.data, words.bounds[:-1][np.diff(words.bounds) > 0]
+    mark, cut = _MARK[data], np.zeros(len(data), bool)
+    cut[3:] = (data[2:-1] == 32) & mark[1:-2] & ~mark[:-3]
+    for step in (1, 2):  # these would look at the text before
+        cut[texts[texts + step < len(data)] + step] = False
+    cut[1:] |= data[:-1] == 10
+    cut &= data != 10
+    cut[texts] = True
+    return np.flatnonzero(cut)
+
+
+def _document_lines(docs: DataFrame) -> DataFrame:
+    """A row per line that has words: its number, how many lines the text has, two hashes and its words."""
+    names = ["doc_id", "lines", "line", "hash", "check", "words"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = split(part.column("text"))
+                starts = line_starts(words)
+                first = np.searchsorted(starts, words.bounds)
+                doc = np.repeat(np.arange(part.num_rows), np.diff(first))
+                begin = np.searchsorted(words.starts, starts)
+                end = np.append(begin[1:], len(words))
+                filled = np.flatnonzero(end > begin)
+                begin, end, doc = begin[filled], end[filled], doc[filled]
+                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes())])
+                yield pa.record_batch([
+                    part.column("doc_id").take(pa.array(doc)), pa.array(np.diff(first)[doc].astype(np.int32)),
+                    pa.array((filled - first[doc]).astype(np.int32)),
+                    pa.array(words.span_hashes(words.starts[begin], words.ends[end - 1]).view(np.int64)),
+                    pa.array(((total[end] - total[begin]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                    pa.array((end - begin).astype(np.int32))], names)
+
+    return docs.select("doc_id", "text").mapInArrow(
+        run, "doc_id long, lines int, line int, hash long, check int, words int")
+
+
 def _repeated_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, lines, matches)``: the lines of a document that an earlier one has too, and how many it has."""
-    lines = (docs.select("doc_id", F.split("text", _CUT).alias("parts"))
-             .select("doc_id", F.size("parts").alias("lines"), F.posexplode("parts").alias("line", "text"))
-             .withColumn("text", F.trim("text", F.lit(_BLANKS))).filter("text <> ''")
-             .select("doc_id", "lines", "line", F.xxhash64("text").alias("hash"), F.hash("text").alias("check"),
-                     F.size(F.split("text", r"\s+")).alias("words")))
+    lines = saved(_document_lines(docs), "document-lines")
     first = saved(lines.groupBy("hash", "check").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
         .filter("last > first.doc_id").select("hash", "check", "first"), "repeated-lines")

@@ -17,6 +17,7 @@ import pytest
 import xxhash
 
 from fleetlens.llm import archives, licenses, line_dedup, packing, quality_rules, simhash
+from fleetlens.llm.words import split
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -123,6 +124,19 @@ def test_repeated_passages_go_from_inside_longer_lines(spark):
         4: "Short.", 5: ""}
 
 
+def test_lines_start_where_texts_are_cut(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices(["a", "é", ".", "!", " ", " ", "\n", "\r"], k=rng.randrange(12))) for _ in range(3000)]
+    words = split(pa.array(texts))
+    starts = line_dedup.line_starts(words)
+    found = [x.tolist() for x in np.split(starts, np.searchsorted(starts, words.bounds[1:-1]))]
+    cut = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", F.split("text", line_dedup._CUT).alias("parts")).orderBy("id").collect()
+    for row, own, begin in zip(cut, found, words.bounds.tolist(), strict=False):
+        sizes = [len(part.encode()) for part in row.parts if part]
+        assert own == [begin + sum(sizes[:i]) for i in range(len(sizes))], texts[row.id]
+
+
 def test_phrases_and_notices(spark, no_docs):
     mit = next(iter(licenses.NOTICES))
     changed = mit.replace("free of charge", "free of any charge")
