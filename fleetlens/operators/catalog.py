@@ -76,6 +76,19 @@ def technology_inventory(processes, groups, services) -> DataFrame:
                  F.count("*").alias("elements")))
 
 
+def technology_version_drift(processes: DataFrame) -> DataFrame:
+    """Processes per version, where those of one group run several versions of a technology."""
+    groups = F.explode(F.array_distinct("fromRelationships.isInstanceOf")).alias("group_id")
+    tech = json_objects(processes.select("entityId", "softwareTechnologies", groups)
+                        .filter(F.col("group_id") != ""), "softwareTechnologies", "type variant, version variant")
+    per_version = (tech.select("entityId", "group_id", string_field(F.col("_obj.type")).alias("type"),
+                               string_field(F.col("_obj.version")).alias("version"))
+                   .dropna(subset=["type", "version"]).groupBy("group_id", "type", "version")
+                   .agg(F.count_distinct("entityId").alias("processes")))
+    versions = F.count("*").over(Window.partitionBy("group_id", "type"))
+    return per_version.withColumn("_versions", versions).filter("_versions > 1").drop("_versions")
+
+
 def address_inventory(hosts: DataFrame) -> DataFrame:
     """One row per non-null host address with its list position and family."""
     return (hosts.select("entityId", "_ord", F.posexplode("ipAddresses").alias("pos", "address"))

@@ -72,6 +72,10 @@ def technology_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.technology_inventory(p, g, s)
 
 
+def technology_version_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cat.technology_version_drift(Tables(spark, tables_dir).processes)
+
+
 def address_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.address_inventory(Tables(spark, tables_dir).hosts)
 

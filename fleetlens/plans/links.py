@@ -178,6 +178,17 @@ def service_link_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   smp.probe_samples(t.probes, speed=False))
 
 
+def service_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged link outages of the hosts behind each service."""
+    t = Tables(spark, tables_dir)
+    return hl.service_incidents(hl.service_hosts(t.services, t.process_groups), link_down_intervals(spark, tables_dir))
+
+
+def host_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a host was cut off."""
+    return hl.host_isolation(watch_list(spark, tables_dir), saved(link_status_runs(spark, tables_dir), "status-runs"))
+
+
 def watch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hl.watch_coverage(watch_list(spark, tables_dir),
                              _samples(spark, tables_dir, speed=False))
