@@ -11,6 +11,11 @@ and blocks grow from them over equal neighbours. Lines left over, because they w
 moved or repeated, make blocks of their own. Aligned blocks go from the later
 document, unless they are short. A short line that earlier documents have goes too
 where the lines around it go, so that nothing is left of a copy.
+
+The short lines of a menu or a dialogue may each stand first in a different document,
+none of which has the passage. So the shortest runs of neighbouring lines that are long
+enough for a block are hashed as well, from every line forwards and backwards, and point
+at the first document that has the whole run. Together they cover every line of a passage.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from fleetlens.llm.words import Words, slices, split
+from fleetlens.llm.words import Words, run_hashes, slices, split
 from fleetlens.session import saved
 
 #: Words that an aligned block has at least to be deleted.
@@ -105,9 +110,30 @@ def line_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _document_lines(docs: DataFrame) -> DataFrame:
-    """A row per line that has words: its number, how many lines the text has, two hashes and its words."""
-    names = ["doc_id", "lines", "line", "hash", "check", "words"]
+def line_runs(words: np.ndarray, docs: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the shortest runs of two or more lines with ``least_words`` start and end.
+
+    ``words`` has the words of each line, above zero, and ``docs`` its text. A run is
+    the shortest one from its first line on or up to its last line, within one text.
+    """
+    total = np.concatenate([np.zeros(1, np.int64), np.cumsum(words)])
+    lines = np.arange(len(words))
+    starts = np.concatenate([lines, np.searchsorted(total, total[1:] - least_words, "right") - 1])
+    ends = np.concatenate([np.searchsorted(total, total[:-1] + least_words), lines + 1])
+    whole = (starts >= 0) & (ends <= len(words)) & (ends - starts > 1)
+    starts, ends = starts[whole], ends[whole]
+    inside = docs[starts] == docs[ends - 1]
+    runs = np.unique(np.stack([starts[inside], ends[inside]], 1), axis=0)
+    return runs[:, 0], runs[:, 1]
+
+
+def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """A row per line that has words, and per run of short ones.
+
+    It has the numbers of the first and last line, how many lines the text has, two
+    hashes and the words.
+    """
+    names = ["doc_id", "lines", "line", "last", "hash", "check", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,26 +147,31 @@ def _document_lines(docs: DataFrame) -> DataFrame:
                 filled = np.flatnonzero(end > begin)
                 begin, end, doc = begin[filled], end[filled], doc[filled]
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes())])
+                hashes = words.span_hashes(words.starts[begin], words.ends[end - 1])
+                one = np.arange(len(filled))
+                run_starts, run_ends = line_runs(end - begin, doc, least_words)
+                start, stop = np.concatenate([one, run_starts]), np.concatenate([one, run_ends - 1])
+                number, of, begin, end = filled - first[doc], doc[start], begin[start], end[stop]
                 yield pa.record_batch([
-                    part.column("doc_id").take(pa.array(doc)), pa.array(np.diff(first)[doc].astype(np.int32)),
-                    pa.array((filled - first[doc]).astype(np.int32)),
-                    pa.array(words.span_hashes(words.starts[begin], words.ends[end - 1]).view(np.int64)),
+                    part.column("doc_id").take(pa.array(of)), pa.array(np.diff(first)[of].astype(np.int32)),
+                    pa.array(number[start].astype(np.int32)), pa.array(number[stop].astype(np.int32)),
+                    pa.array(np.concatenate([hashes, run_hashes(hashes, run_starts, run_ends)]).view(np.int64)),
                     pa.array(((total[end] - total[begin]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     pa.array((end - begin).astype(np.int32))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lines int, line int, hash long, check int, words int")
+        run, "doc_id long, lines int, line int, last int, hash long, check int, words int")
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """``(doc_id, lines, matches)``: the lines of a document that an earlier one has too, and how many it has."""
-    lines = saved(_document_lines(docs), "document-lines")
+def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, lines, matches)``: lines and runs that an earlier document has too, and how many lines there are."""
+    lines = saved(_document_lines(docs, least_words), "document-lines")
     first = saved(lines.groupBy("hash", "check").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("last"))
-        .filter("last > first.doc_id").select("hash", "check", "first"), "repeated-lines")
+        F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("latest"))
+        .filter("latest > first.doc_id").select("hash", "check", "first"), "repeated-lines")
     return (lines.join(first, ["hash", "check"]).filter("doc_id > first.doc_id")
             .groupBy("doc_id").agg(F.max("lines").alias("lines"), F.collect_set(F.struct(
-                F.col("first.doc_id").alias("other"), "line", F.col("first.line").alias("there"), "words"))
+                F.col("first.doc_id").alias("other"), "line", "last", F.col("first.line").alias("there"), "words"))
                 .alias("matches")))
 
 
@@ -153,10 +184,14 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
         for batch in batches:
             ids, deleted, others = [], [], []
             for row in batch.to_pylist():
-                pairs = defaultdict(list)
+                pairs, blocks = defaultdict(list), defaultdict(set)
                 for m in row["matches"]:
-                    pairs[m["other"]].append((m["line"], m["there"], m["words"]))
-                blocks = {other: repeated_blocks(found, least_words) for other, found in pairs.items()}
+                    if m["last"] > m["line"]:
+                        blocks[m["other"]].update(range(m["line"], m["last"] + 1))
+                    else:
+                        pairs[m["other"]].append((m["line"], m["there"], m["words"]))
+                for other, found in pairs.items():
+                    blocks[other] |= repeated_blocks(found, least_words)
                 if lines := set().union(*blocks.values()):
                     lines = _with_enclosed(lines, {m["line"] for m in row["matches"]}, row["lines"])
                     ids.append(row["doc_id"])
@@ -165,7 +200,7 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(deleted, pa.list_(pa.bool_())),
                                    pa.array(others, pa.list_(pa.int64()))], ["doc_id", "deleted", "others"])
 
-    return _repeated_lines(docs).mapInArrow(run, "doc_id long, deleted array<boolean>, others array<long>")
+    return _repeated_lines(docs, least_words).mapInArrow(run, "doc_id long, deleted array<boolean>, others array<long>")
 
 
 def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

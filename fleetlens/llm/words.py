@@ -36,6 +36,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of any runs of ``hashes``; equal runs have equal hashes."""
+    powers, inverses = _power_tables(len(hashes) + 1)
+    prefix = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], out=prefix[1:])
+    return mix((prefix[ends] - prefix[starts]) * inverses[starts])
+
+
 def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     global _powers, _inverses
     if len(_powers) < size:

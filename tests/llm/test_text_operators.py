@@ -124,6 +124,32 @@ def test_repeated_passages_go_from_inside_longer_lines(spark):
         4: "Short.", 5: ""}
 
 
+def test_repeated_passages_of_short_lines_go_wherever_each_line_stood_first(spark):
+    menu = [f"item {i} here" for i in range(9)] + ["one line that is long enough to be a block itself", "back"]
+    alone = [f"text {i}\n{line}\nother {i}" for i, line in enumerate(menu)]
+    texts = [*alone, "\n".join(["first", *menu, "end"]), "\n".join(["second", *menu[:4], " ", *menu[4:], "stop"]),
+             "\n".join(["third", *menu[3:5], "stop here"])]
+    rows = [(i, text, "s", "c") for i, text in enumerate(texts)]
+    found = {r.doc_id: r for r in line_dedup.delete_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert found[12].text == "second\nstop" and 11 in found[12].repeats_of
+    assert found[13].text == texts[13] and all(found[i].text == texts[i] for i in range(11))
+
+
+def test_runs_cover_every_line_of_a_long_enough_passage():
+    rng = random.Random(7)
+    for _ in range(200):
+        words = np.array(rng.choices([1, 2, 3, 5, 9, 12], k=rng.randrange(1, 12)))
+        docs = np.sort(rng.choices(range(2), k=len(words)))
+        runs = list(zip(*map(np.ndarray.tolist, line_dedup.line_runs(words, docs, 10)), strict=True))
+        assert all(words[a:b].sum() >= 10 and docs[a] == docs[b - 1] for a, b in runs)
+        runs += [(i, i + 1) for i in range(len(words)) if words[i] >= 10]
+        for a in range(len(words)):
+            for b in range(a + 1, len(words) + 1):
+                if words[a:b].sum() >= 10 and docs[a] == docs[b - 1]:
+                    inside = [range(x, y) for x, y in runs if a <= x and y <= b]
+                    assert set(range(a, b)) == set().union(*inside)
+
+
 def test_lines_start_where_texts_are_cut(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choices(["a", "é", ".", "!", " ", " ", "\n", "\r"], k=rng.randrange(12))) for _ in range(3000)]
