@@ -165,7 +165,7 @@ def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
 
 def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """``(doc_id, lines, matches)``: lines and runs that an earlier document has too, and how many lines there are."""
-    lines = saved(_document_lines(docs, least_words), "document-lines")
+    lines = saved(_document_lines(docs.filter("doc_id is not null"), least_words), "document-lines")
     first = saved(lines.groupBy("hash", "check").agg(
         F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("latest"))
         .filter("latest > first.doc_id").select("hash", "check", "first"), "repeated-lines")
@@ -208,7 +208,8 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
 
     ``deleted_lines`` counts the lines taken out, ``repeats_of`` lists the earlier
     documents that have them, null if there are none. Earlier means a smaller
-    ``doc_id``; rows with the same id are not compared with each other. A copy of an
+    ``doc_id``; rows with the same id are not compared with each other, and rows
+    without one stay as they are. A copy of an
     earlier document is left with an empty text. Null and empty texts stay as they
     are; a changed text loses blanks at its end. All other columns are kept, except
     for those named like an added one.

@@ -135,6 +135,13 @@ def test_repeated_passages_of_short_lines_go_wherever_each_line_stood_first(spar
     assert found[13].text == texts[13] and all(found[i].text == texts[i] for i in range(11))
 
 
+def test_documents_without_an_id_do_not_keep_others_from_dedup(spark):
+    text = " ".join(f"n{i}" for i in range(12))
+    rows = [(None, text, "s", "c"), (1, text, "s", "c"), (2, text, "s", "c")]
+    found = line_dedup.delete_repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.doc_id, r.text) for r in found} == {(None, text), (1, text), (2, "")}
+
+
 def test_runs_cover_every_line_of_a_long_enough_passage():
     rng = random.Random(7)
     for _ in range(200):
