@@ -85,4 +85,5 @@ def link_availability_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_alerts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.link_alerts_stream(_probes(spark, tables_dir), new_work_dir(spark, "alerts"))
+    """Alerts from the probes that arrived within ten minutes."""
+    return st.link_alerts_stream(_probes(spark, tables_dir), new_work_dir(spark, "alerts"), longest_delay="10 minutes")

@@ -1,28 +1,17 @@
-"""Stateful streams: the current-link-state table and watermarked alerts."""
+"""Stateful streams: the current link state, availability and alerts."""
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-from io import StringIO
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
+from fleetlens.operators import timeline
 from fleetlens.operators.samples import day_start
-from fleetlens.streaming.link_status import keep_first_arrivals, status_stream
+from fleetlens.streaming.link_status import keep_first_arrivals, sample_writer, status_stream, valid_and_failed
 from fleetlens.streaming.runner import run_to_end
 
-# Functions of this module run in Python workers; ship them by value so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 KEY = ["host", "interface"]
 STATE_SCHEMA = StructType([StructField("host", StringType()),
                            StructField("interface", StringType()),
@@ -119,72 +108,26 @@ def link_availability(probes: DataFrame, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ alerts
 
-ALERT_SCHEMA = StructType([StructField("probe_id", LongType()), StructField("host", StringType()),
-                           StructField("interface", StringType()),
-                           StructField("ts", TimestampType()), StructField("alert", StringType())])
-_PENDING = StructType([StructField("last_status", IntegerType()),
-                       StructField("pending", StringType())])
+def link_alerts(spark: SparkSession, out_dir: str, lateness: str = "10 minutes") -> DataFrame:
+    """Alerts from the samples that a stream has kept in ``out_dir`` so far.
 
+    Samples count at their ``ts``, however late they came and in whichever
+    micro-batch. Alerts less than ``lateness`` older than the newest sample are held
+    back, as samples before them may still be on their way; a later one corrects them.
+    """
+    kept, _ = valid_and_failed(spark, out_dir)
+    newest = kept.agg((F.max("ts") - F.lit(lateness).cast("interval")).alias("settled"))
+    return timeline.link_alerts(kept).join(F.broadcast(newest), F.col("ts") <= F.col("settled")).drop("settled")
 
-def _alert_key_fn(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per interface: buffer samples until the watermark passes, then emit alerts.
 
-    Samples at or behind the watermark are final: they are sorted by (ts,
-    probe_id) and compared with the last emitted status (initially up). Later
-    samples wait in the state, which also keeps the last status.
-    """
-    host, interface = key
-    last, pending = 1, pd.DataFrame(columns=["probe_id", "ts_us", "status"])
-    if state.exists:
-        saved = state.get
-        last = int(saved[0])
-        if saved[1]:
-            pending = pd.read_json(StringIO(saved[1]), orient="split")
-    new = [f[["probe_id", "ts", "status"]] for f in frames if len(f)]
-    if new:
-        rows = pd.concat(new, ignore_index=True)
-        rows = rows[rows["status"].notna()]
-        ts_us = pd.to_datetime(rows["ts"], utc=True).astype("int64") // 1000
-        rows = pd.DataFrame({"probe_id": rows["probe_id"].astype("int64"), "ts_us": ts_us,
-                             "status": rows["status"].astype("int64")})
-        pending = rows if pending.empty else pd.concat([pending, rows], ignore_index=True)
-    pending = pending.drop_duplicates("probe_id")
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    due = pending[pending["ts_us"] <= watermark_us].sort_values(["ts_us", "probe_id"])
-    keep = pending[pending["ts_us"] > watermark_us]
-    out = []
-    for probe_id, ts_us, status in due.itertuples(index=False):
-        if status != last:
-            out.append((int(probe_id), host, interface,
-                        pd.Timestamp(int(ts_us), unit="us", tz="UTC"),
-                        "down" if status == 0 else "recovered"))
-        last = int(status)
-    state.update((last, keep.to_json(orient="split", index=False) if len(keep) else ""))
-    if len(keep):
-        state.setTimeoutTimestamp(max(int(keep["ts_us"].min() // 1000),
-                                      state.getCurrentWatermarkMs() + 1))
-    if out:
-        yield pd.DataFrame(out, columns=ALERT_SCHEMA.names)
-
-
-def alert_stream(probes: DataFrame, lateness: str = "10 minutes") -> DataFrame:
-    """Alerts as samples arrive; samples later than ``lateness`` behind the
-    newest ``ts`` seen are dropped.
-
-    Repeated probes need no separate deduplication: a repeat of a buffered
-    sample is dropped from the buffer by probe id, and a repeat of an emitted
-    sample is at or behind the watermark, so Spark drops it as late.
+def link_alerts_stream(probes: DataFrame, out_dir: str, lateness: str = "10 minutes",
+                       longest_delay: str | None = None) -> DataFrame:
+    """Keep each probe once until the source is drained; return the :func:`link_alerts`.
+
+    Probes received more than ``longest_delay`` after their ``ts`` are dropped as too
+    late. That is each probe's own delay, so it does not matter what came before it.
     """
-    samples = status_stream(probes).filter(F.col("status").isNotNull())
-    return (samples.withWatermark("ts", lateness)
-            .groupBy("host", "interface")
-            .applyInPandasWithState(_alert_key_fn, ALERT_SCHEMA, _PENDING, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
-
-
-def link_alerts_stream(probes: DataFrame, out_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Run :func:`alert_stream` until the source is drained; return the alerts."""
-    writer = alert_stream(probes, lateness).writeStream.outputMode("append").format("parquet") \
-        .option("path", f"{out_dir}/alerts")
-    run_to_end(writer, f"{out_dir}/_checkpoint")
-    return probes.sparkSession.read.schema(ALERT_SCHEMA).parquet(f"{out_dir}/alerts")
+    if longest_delay is not None:
+        probes = probes.filter(F.col("received_at") <= F.col("ts") + F.lit(longest_delay).cast("interval"))
+    run_to_end(sample_writer(status_stream(probes), out_dir), f"{out_dir}/_checkpoint")
+    return link_alerts(probes.sparkSession, out_dir, lateness)

@@ -169,3 +169,12 @@ def test_alert_stream_equals_batch_up_to_watermark(spark, small_dir, scratch):
     batch = timeline.link_alerts(samples.probe_samples(probes, speed=False))
     batch = batch.filter(F.unix_micros("ts") <= F.unix_micros(F.lit(newest)) - 1_000_000)
     assert same(alerts, batch.select(*alerts.columns))
+
+
+def test_alerts_do_not_depend_on_how_files_are_dealt_to_batches(spark, small_dir, scratch):
+    probes = Tables(spark, small_dir).probes
+    probes.repartition(4, "host").write.parquet(f"{scratch}/parts")
+    found = st.link_alerts_stream(probe_stream(spark, f"{scratch}/parts", 1), f"{scratch}/alerts", "0 seconds", "10 minutes")
+    in_time = probes.filter(F.unix_micros("received_at") - F.unix_micros("ts") <= 600_000_000)
+    batch = timeline.link_alerts(samples.probe_samples(in_time, speed=False))
+    assert found.count() > 0 and same(found, batch.select(*found.columns))
