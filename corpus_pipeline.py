@@ -33,9 +33,9 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as their source's target weight asks for."""
+    """Whole documents as often as their source's target weight asks for."""
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return _documents(mixing.take_words(mixing.mix_sources(sized)), docs.columns)
+    return _documents(mixing.take_words(mixing.whole_documents(mixing.mix_sources(sized))), docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

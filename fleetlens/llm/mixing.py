@@ -143,6 +143,18 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     return table.join(chosen.hint("merge"), "row").drop("row")
 
 
+def whole_documents(mixed: DataFrame) -> DataFrame:
+    """A mix whose documents are all taken whole, so that no text is cut.
+
+    The one that :func:`mix_sources` takes in part goes in or stays out at random, as
+    likely as its part is large. A source then misses its target by less than that
+    document, and meets it on average.
+    """
+    part = F.col("taken") % F.greatest("size", F.lit(1))
+    random = F.xxhash64("doc_id", F.lit(3)).bitwiseAND(F.lit((1 << 52) - 1)) / F.lit(float(1 << 52))
+    return mixed.withColumn("taken", F.col("taken") - part + F.when(random * F.col("size") < part, F.col("size")).otherwise(0))
+
+
 def take_words(mixed: DataFrame) -> DataFrame:
     """The documents of a mix, each row as often as it is taken.
 
