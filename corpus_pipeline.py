@@ -26,10 +26,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, max_bits=2)
-    kept = saved(groups.select(F.col("component_id").alias("doc_id")).distinct(), "kept-documents")
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of every group of near duplicates.
+
+    Rows are told apart by numbers of their own, as ids may be missing or repeated.
+    """
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = simhash.near_duplicates(numbered, shingle=3, max_bits=2, id_column="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    kept = saved(numbered.select("_row", "doc_id").join(groups, "_row").groupBy("component_id")
+                 .agg(first.alias("first")).select("first._row"), "kept-documents")
+    return numbered.join(kept.hint("merge"), "_row", "left_semi").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

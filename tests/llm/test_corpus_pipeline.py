@@ -20,3 +20,11 @@ def test_mixing_cuts_no_text(spark):
     assert found and set(found) <= {text for _, text, _, _ in rows}
     words = sum(len(text.split()) * times for text, times in found.items())
     assert abs(words - 1.5 * sum(len(text.split()) for _, text, _, _ in rows)) < 3 * (20 + 7 * 59)
+
+
+def test_one_row_of_near_duplicates_stays_whatever_the_ids(spark):
+    rows = [(None, _text(1), "s", 0), (2, _text(2), "s", 0), (2, _text(2), "s", 0), (1, _text(3), "s", 0),
+            (3, _text(2), "s", 0), (None, _text(3), "s", 0), (2, _text(4), "s", 0)]
+    found = corpus_pipeline.one_of_near_duplicates(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert Counter((r.doc_id, r.text) for r in found) == Counter(
+        [(None, _text(1)), (2, _text(2)), (1, _text(3)), (2, _text(4))])
