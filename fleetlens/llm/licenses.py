@@ -25,7 +25,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Customary notices, and their labels.
+#: Names and telling passages of common licences, and their labels.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"
     " and associated documentation files": "mit",
@@ -39,6 +39,25 @@ NOTICES = {
     "CC BY-SA": "cc-by-sa",
     "Creative Commons Attribution-NonCommercial": "cc-by-nc",
     "subject to the terms of the Mozilla Public License": "mpl",
+    "Lesser General Public License, version 3": "lgpl-3",
+    "GNU Lesser General Public License": "lgpl",
+    "Affero General Public License, version 3": "agpl-3",
+    "GNU Affero General Public License": "agpl",
+    "IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM": "mit",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS AND ANY EXPRESS OR IMPLIED"
+    " WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A"
+    " PARTICULAR PURPOSE ARE DISCLAIMED": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
+    " hereby granted, provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "This is free and unencumbered software released into the public domain": "unlicense",
+    "CC0 1.0 Universal": "cc0",
+    "has waived all copyright and related or neighboring rights": "cc0",
+    "Creative Commons Attribution": "cc-by",
+    "CC BY 4.0": "cc-by",
+    "CC BY 3.0": "cc-by",
+    "Creative Commons Attribution-Share Alike": "cc-by-sa",
+    "Creative Commons Attribution-NoDerivatives": "cc-by-nd",
+    "Creative Commons Attribution-No Derivative Works": "cc-by-nd",
 }
 
 RUN = 3
@@ -108,12 +127,17 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
         covered / F.col("size"))
     found = spans.withColumn("share", F.when(F.col("notice").isNotNull(), share))
     base = F.col("exact") & (F.col("share") == 1)
+    # A name inside a longer one that was found is not a licence of its own.
+    found = found.withColumn("end", F.when(F.col("share") >= COVERED, F.col("begin") + F.col("size")))
+    longer = Window.partitionBy("row").orderBy("begin", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    inside = ~F.col("exact") & (F.col("end") <= F.max("end").over(longer))
+    found = found.withColumn("inside", F.coalesce(inside, F.lit(False)))
     return found.groupBy("row", "doc_id", "n_words").agg(
         F.count(F.when(base, 1)).alias("n_base"),
         F.min(F.when(base, F.col("begin"))).cast("long").alias("first_word"),
         F.max(F.when(base, F.col("begin"))).cast("long").alias("last_word"),
         _joined(F.when(base, F.col("label"))).alias("base_labels"),
-        _joined(F.when(F.col("share") >= COVERED, F.col("label"))).alias("labels"),
+        _joined(F.when(F.col("end").isNotNull() & ~F.col("inside"), F.col("label"))).alias("labels"),
         F.coalesce(F.max("share"), F.lit(0.0)).alias("score")).drop("row")
 
 

@@ -185,6 +185,18 @@ def test_phrases_and_notices(spark, no_docs):
     assert licenses.scan_licenses(no_docs).count() == 0
 
 
+def test_longer_licence_names_win_over_those_inside_them(spark):
+    texts = {"GNU Lesser General Public License, version 3": "lgpl,lgpl-3", "GNU Lesser General Public License, version 2.1": "lgpl",
+             "GNU Affero General Public License, version 3": "agpl,agpl-3", "GNU General Public License, version 3": "gpl,gpl-3",
+             "Creative Commons Attribution 4.0": "cc-by", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+             "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "CC0 1.0 Universal": "cc0",
+             "This is free and unencumbered software released into the public domain.": "unlicense",
+             "in no event shall the authors or copyright holders be liable for any claim": "mit"}
+    rows = [(i, text, "s", "c") for i, text in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {rows[r.doc_id][1]: r.labels for r in found} == texts
+
+
 def test_rule_counts():
     window = " ".join(f"r{i}" for i in range(9))
     texts = [None, "", "a\na\n b\n\n\na", f"{window} x {window}", "é# |<\n é# |<"]
