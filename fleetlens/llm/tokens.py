@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from fleetlens.llm.words import distinct, per_doc, split
+from fleetlens.llm.words import Words, distinct, per_doc, split
 
 #: Pieces remembered per Python worker; beyond that the memory starts anew.
 REMEMBERED = 600_000
@@ -26,6 +26,8 @@ _KIND[48:58] = 2
 _APOSTROPHE = 39
 #: Letters that normalizing only turns into lower case.
 _PLAIN = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
+#: A line end, a word with its space and marks behind it, which byte tokenizers tell apart.
+_PLAIN_PIECE = re.compile("(\\n?)( ?[a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordTokenizer:
@@ -56,22 +58,23 @@ class WordTokenizer:
             return [t.id for t in self.model.tokenize(piece.lower().translate(self.letters))]
         return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, ``end_id`` after each, and where each text starts."""
+    def _pieces(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words of all texts, and where the pieces start and end."""
         words = split(texts, lower=True)
         raw = words.data.tobytes()
-        whole = any(mark in raw for mark in self.special)
         starts, ends = words.starts, words.ends
-        if whole:  # these marks are found in the text as it was written
-            words = split(texts)
-        else:
-            kind = _KIND[words.data]
-            cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
-                                 & (words.data[:-1] != _APOSTROPHE)) + 1
-            inside = np.searchsorted(starts, cut, "right") - 1
-            cut = cut[(inside >= 0) & (cut > starts[inside]) & (cut < ends[inside])] if len(starts) else cut[:0]
-            starts = np.sort(np.concatenate([starts, cut]))
-            ends = np.sort(np.concatenate([ends, cut]))
+        if any(mark in raw for mark in self.special):  # these marks are found in the text as it was written
+            return split(texts), starts, ends
+        kind = _KIND[words.data]
+        cut = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)
+                             & (words.data[:-1] != _APOSTROPHE)) + 1
+        inside = np.searchsorted(starts, cut, "right") - 1
+        cut = cut[(inside >= 0) & (cut > starts[inside]) & (cut < ends[inside])] if len(starts) else cut[:0]
+        return words, np.sort(np.concatenate([starts, cut])), np.sort(np.concatenate([ends, cut]))
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, ``end_id`` after each, and where each text starts."""
+        words, starts, ends = self._pieces(texts)
         hashes = words.span_hashes(starts, ends)
         first, numbers = distinct(hashes)
         if len(self.known) > REMEMBERED:
@@ -94,11 +97,54 @@ class WordTokenizer:
         return out, np.concatenate([[0], np.cumsum(counts + 1)])
 
 
-_loaded: dict[str, WordTokenizer] = {}
+class ByteTokenizer(WordTokenizer):
+    """A BPE tokenizer over bytes that keeps white space in front of words.
+
+    Such a tokenizer never joins white space to what stands before it. Text may
+    therefore be cut before white space, except where the character before it could
+    be white space too.
+    """
+
+    def __init__(self, path: str):
+        super().__init__(path)
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [byte for byte in range(256) if byte not in shown]
+        # Bytes that print stand for themselves in the vocabulary, the others for characters from 256 on.
+        self.characters = {byte: chr(256 + i) for i, byte in enumerate(hidden)}
+
+    def _pieces(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = split(texts)
+        data = np.concatenate([np.zeros(4, np.uint8), words.data])
+        last, lead2, lead3, lead4 = (data[words.ends + 4 - back] for back in (1, 2, 3, 4))
+        sure = (((last > 32) & (last < 127)) | ((last >= 128) & (
+            ((lead2 >= 0xC3) & (lead2 < 0xE0)) | ((lead2 < 0xC0) & (lead3 >= 0xE4) & (lead3 < 0xF0))
+            | ((lead2 < 0xC0) & (lead3 < 0xC0) & (lead4 >= 0xF0)))))
+        filled = words.bounds[:-1][np.diff(words.bounds) > 0]
+        starts = np.union1d(filled, words.ends[sure & (words.ends < len(words.data))])
+        return words, starts, np.append(starts[1:], len(words.data))[:len(starts)]
+
+    def _ids(self, piece: str) -> list[int]:
+        plain = _PLAIN_PIECE.fullmatch(piece)
+        if not plain:
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        return [token.id for part in plain.groups() if part for token in self.model.tokenize(
+            part.encode().decode("latin-1").translate(self.characters))]
+
+
+_loaded: dict[tuple[type, str], WordTokenizer] = {}
+
+
+def _load(kind: type, path: str) -> WordTokenizer:
+    if (kind, path) not in _loaded:
+        _loaded[kind, path] = kind(path)
+    return _loaded[kind, path]
 
 
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, loaded once per Python process."""
-    if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+    return _load(WordTokenizer, path)
+
+
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """The byte tokenizer of a file, loaded once per Python process."""
+    return _load(ByteTokenizer, path)
