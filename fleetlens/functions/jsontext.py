@@ -10,6 +10,7 @@ from fleetlens.functions.lists import col_of
 
 #: Only JSON as the standard has it: no single quotes, no NaN.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = "end of text"
 
 
 def array_elements(text: Column | str) -> Column:
@@ -21,9 +22,9 @@ def array_elements(text: Column | str) -> Column:
     then look like an object keep one in front.
     """
     text = col_of(text)
-    # Inside another array, whatever follows the first value is read as well.
-    whole = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
-    first = F.when((F.size(whole) == 1) & F.ltrim(F.regexp_replace(text, r"^\s+", "")).startswith("["),
+    # In front of a mark in another array, so that nothing can follow the value or close the array early.
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARK}"]')), "array<string>", _STRICT)
+    first = F.when((F.size(whole) == 2) & (F.get(whole, F.lit(1)) == _MARK) & F.ltrim(F.regexp_replace(text, r"^\s+", "")).startswith("["),
                    F.get(whole, F.lit(0)))
     elements = F.from_json(first, "array<string>", _STRICT)
     kinds = F.from_json(first, "array<variant>", _STRICT)
@@ -49,3 +50,11 @@ def object_fields(element: Column | str, ddl: str) -> Column:
     """Parse an object element into a struct; null for non-objects."""
     element = col_of(element)
     return F.when(is_object(element), F.from_json(element, ddl))
+
+
+def json_value(value: Column) -> Column:
+    """A ``variant`` as text that is the same for equal JSON values, whatever their spacing and key order.
+
+    Null for JSON null, as for a missing value.
+    """
+    return F.when(~F.is_variant_null(value), F.to_json(value))

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.operators.interfaces import DEFAULT_SPEED_THRESHOLD
 from fleetlens.plans import links
-from fleetlens.session import new_work_dir
+from fleetlens.session import finished_writes, new_work_dir
 from fleetlens.sources.tables import Tables
 from fleetlens.streaming import link_status as ls
 from fleetlens.streaming import state as st
@@ -31,13 +31,16 @@ def saved_watch_list(spark: SparkSession, tables_dir: str, work: str, interfaces
 
     Given names are watched on every host that is probed, whatever their speed.
     """
+    path = f"{work}/watch_list"
+    if finished_writes(spark, path):
+        return spark.read.schema("host string, interface string").parquet(path)
     if interfaces:
         watch = Tables(spark, tables_dir).probes.select("host", "interface").filter(
             F.col("interface").isin(interfaces)).distinct()
     else:
         watch = links.watch_list(spark, tables_dir, threshold)
-    watch.select("host", "interface").write.mode("ignore").parquet(f"{work}/watch_list")
-    return spark.read.schema("host string, interface string").parquet(f"{work}/watch_list")
+    watch.select("host", "interface").write.mode("overwrite").parquet(path)  # over what an interrupted start left
+    return spark.read.schema("host string, interface string").parquet(path)
 
 
 def start_monitor(spark: SparkSession, tables_dir: str, work: str, interfaces: list[str] | None = None,

@@ -54,6 +54,10 @@ PROBES = _fields(
 
 EXPLICIT_INTERFACES = _fields(("host", STR), ("interface", STR))
 
+ENDPOINTS = _fields(("url", STR), ("kind", STR))
+
+ENDPOINT_FILES = _fields(("url", STR), ("status", IntegerType()), ("body", STR))
+
 #: Entity schemas without the input position, as found inside API responses.
 ENTITY_OBJECTS = {
     "hosts": StructType(HOSTS.fields[:-1]),
@@ -71,4 +75,6 @@ TABLES = {
     "link_listings": LINK_LISTINGS,
     "probes": PROBES,
     "explicit_interfaces": EXPLICIT_INTERFACES,
+    "endpoints": ENDPOINTS,
+    "endpoint_files": ENDPOINT_FILES,
 }

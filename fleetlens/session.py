@@ -64,12 +64,31 @@ def checkpoint_root(spark: SparkSession) -> str:
         "spark.checkpoint.dir is not set; point it at shared storage (HDFS, S3, ...)")
 
 
+def bound_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Send tables to Python workers in batches of at most ``size`` bytes from now on.
+
+    Batches are bounded by rows alone otherwise, and ten thousand long texts are a lot. A
+    smaller bound that the session has already stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(spark.conf.get(name).rstrip("b"))
+    if not 0 < now <= size:
+        spark.conf.set(name, size)
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/fleetlens/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders fitting ``pattern`` whose write was completed; others may hold a part of their rows."""
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = mark.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(mark)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new shared folder and read it back.
 

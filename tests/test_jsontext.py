@@ -10,7 +10,9 @@ from fleetlens.functions.jsontext import array_elements, object_fields, string_f
 
 @pytest.mark.parametrize("body, elements", [
     ('[1] [2]', None), ('[{"entityId":"A"}] junk]', None), ("['a']", None), ("[NaN]", None), ("", None),
-    ("{}", None), ('[{"a":1', None), ("1", None), ("[1],[2]", None), (None, None), ("[]", []),
+    ("{}", None), ('[{"a":1', None), ("1", None), ("[1],[2]", None), (None, None),
+    ("[1]]", None), ("[1]] junk", None), ("[]]", None), ('[{"entityId":"A"}]]', None), ("[1]}", None), ("[1],", None),
+    ('["end of text"]', ["end of text"]),  ("[]", []),
     (' \n[ {"a": 1} , 2 ]\n', ['{"a":1}', "2"]), ('["{\\"a\\":1}", {"a":"{"}]', ['"{"a":1}', '{"a":"{"}']),
 ])
 def test_only_one_whole_array_has_elements(spark, body, elements):
