@@ -13,10 +13,13 @@ DEFAULT_INTERVAL = "5 seconds"
 DEFAULT_FILES = 1000
 
 
-def probe_stream(spark: SparkSession, path: str, max_files_per_trigger: int = DEFAULT_FILES) -> DataFrame:
-    """The probe files in the folder ``path`` as a stream; ``path`` may be a pattern."""
-    return (spark.readStream.schema(schemas.PROBES)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(path))
+def probe_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = DEFAULT_FILES) -> DataFrame:
+    """The probe files in the folder ``path`` as a stream; ``path`` may be a pattern.
+
+    Without a number of files, a micro-batch takes all that are there.
+    """
+    files = {"maxFilesPerTrigger": max_files_per_trigger} if max_files_per_trigger else {}
+    return spark.readStream.schema(schemas.PROBES).options(**files).parquet(path)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:

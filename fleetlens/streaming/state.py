@@ -1,4 +1,4 @@
-"""Stateful streams: the current link state, availability and alerts."""
+"""Tables that a stream keeps current: the latest link state and daily availability."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from fleetlens.operators import timeline
 from fleetlens.operators.samples import day_start
-from fleetlens.streaming.link_status import keep_first_arrivals, sample_writer, status_stream, valid_and_failed
+from fleetlens.streaming.link_status import keep_first_arrivals, status_stream
 from fleetlens.streaming.runner import run_to_end
 
 KEY = ["host", "interface"]
@@ -104,30 +103,3 @@ def link_availability(probes: DataFrame, out_dir: str) -> DataFrame:
 
     run_to_end(status_stream(probes).writeStream.foreachBatch(write), f"{out_dir}/_checkpoint")
     return table.latest().withColumn("availability", F.when(F.col("samples") > 0, F.col("up") / F.col("samples")))
-
-
-# ------------------------------------------------------------ alerts
-
-def link_alerts(spark: SparkSession, out_dir: str, lateness: str = "10 minutes") -> DataFrame:
-    """Alerts from the samples that a stream has kept in ``out_dir`` so far.
-
-    Samples count at their ``ts``, however late they came and in whichever
-    micro-batch. Alerts less than ``lateness`` older than the newest sample are held
-    back, as samples before them may still be on their way; a later one corrects them.
-    """
-    kept, _ = valid_and_failed(spark, out_dir)
-    newest = kept.agg((F.max("ts") - F.lit(lateness).cast("interval")).alias("settled"))
-    return timeline.link_alerts(kept).join(F.broadcast(newest), F.col("ts") <= F.col("settled")).drop("settled")
-
-
-def link_alerts_stream(probes: DataFrame, out_dir: str, lateness: str = "10 minutes",
-                       longest_delay: str | None = None) -> DataFrame:
-    """Keep each probe once until the source is drained; return the :func:`link_alerts`.
-
-    Probes received more than ``longest_delay`` after their ``ts`` are dropped as too
-    late. That is each probe's own delay, so it does not matter what came before it.
-    """
-    if longest_delay is not None:
-        probes = probes.filter(F.col("received_at") <= F.col("ts") + F.lit(longest_delay).cast("interval"))
-    run_to_end(sample_writer(status_stream(probes), out_dir), f"{out_dir}/_checkpoint")
-    return link_alerts(probes.sparkSession, out_dir, lateness)

@@ -7,9 +7,10 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from fleetlens.operators import samples, timeline
-from fleetlens.plans import streams
+from fleetlens.operators import health, samples, timeline
+from fleetlens.plans import links, streams
 from fleetlens.sources.tables import Tables
+from fleetlens.streaming import alerts as al
 from fleetlens.streaming import link_status as ls
 from fleetlens.streaming import state as st
 from fleetlens.streaming.runner import probe_stream
@@ -161,20 +162,50 @@ def test_state_table_split_equals_batch(spark, small_dir, scratch):
     assert same(table, expected.select(*table.columns))
 
 
-def test_alert_stream_equals_batch_up_to_watermark(spark, small_dir, scratch):
+def alerts_in_time(probes):
+    in_time = probes.filter(F.unix_micros("received_at") - F.unix_micros("ts") <= 600_000_000)
+    return timeline.link_alerts(samples.probe_samples(in_time, speed=False))
+
+
+def test_alerts_come_once_while_probes_arrive_and_after_a_restart(spark, small_dir, scratch):
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    files = arrival_files(spark, small_dir, source)
+    written = []
+    for part in (files[:3], files[3:], files[1:2]):  # the last ones repeat earlier probes
+        publish(part, source)
+        for query in al.start_alerts(probe_stream(spark, source, 1), out, interval=None):
+            query.awaitTermination()
+        written.append(spark.read.schema(al.ALERTS).parquet(f"{out}/alerts").count())
     probes = Tables(spark, small_dir).probes
-    alerts = st.link_alerts_stream(probe_stream(spark, f"{small_dir}/probes.parque[t]"),
-                                   f"{scratch}/alerts", lateness="1 second")
-    newest = probes.agg(F.max("ts")).first()[0]
-    batch = timeline.link_alerts(samples.probe_samples(probes, speed=False))
-    batch = batch.filter(F.unix_micros("ts") <= F.unix_micros(F.lit(newest)) - 1_000_000)
-    assert same(alerts, batch.select(*alerts.columns))
+    expected = alerts_in_time(probes)
+    assert 0 < written[0] < written[1] == written[2] <= expected.count()
+    assert same(al.all_alerts(spark, out), expected)
+    assert same(al.late_probes(spark, out), samples.late_samples(samples.probe_arrivals(probes)))
 
 
-def test_alerts_do_not_depend_on_how_files_are_dealt_to_batches(spark, small_dir, scratch):
+def test_alerts_do_not_depend_on_how_a_table_is_cut_into_files(spark, small_dir, scratch):
     probes = Tables(spark, small_dir).probes
-    probes.repartition(4, "host").write.parquet(f"{scratch}/parts")
-    found = st.link_alerts_stream(probe_stream(spark, f"{scratch}/parts", 1), f"{scratch}/alerts", "0 seconds", "10 minutes")
-    in_time = probes.filter(F.unix_micros("received_at") - F.unix_micros("ts") <= 600_000_000)
-    batch = timeline.link_alerts(samples.probe_samples(in_time, speed=False))
-    assert found.count() > 0 and same(found, batch.select(*found.columns))
+    probes.repartition(4, "host").write.parquet(f"{scratch}/probes.parquet")
+    found = streams.link_alerts_stream(spark, scratch)
+    assert found.count() > 0 and same(found, alerts_in_time(probes))
+
+
+def test_alert_monitor_names_hosts_and_counts_services(spark, small_dir):
+    found = streams.alert_monitor(spark, small_dir)
+    t = Tables(spark, small_dir)
+    watch = links.watch_list(spark, small_dir).select("host", "interface")
+    assert same(found.select("probe_id", "host", "interface", "ts", "alert"), alerts_in_time(
+        t.probes.join(watch, ["host", "interface"], "left_semi")))
+    names = {r.entityId: r.displayName for r in t.hosts.orderBy("_ord").collect()}
+    services = {r.host_id: r.n for r in health.service_hosts(t.services, t.process_groups).groupBy("host_id").agg(
+        F.count("*").alias("n")).collect()}
+    rows = found.collect()
+    assert all((r.host_name, r.services) == (names.get(r.host), services.get(r.host, 0)) for r in rows)
+    assert any(r.services for r in rows)
+
+
+def test_a_watch_list_whose_write_was_interrupted_is_made_again(spark, small_dir, scratch):
+    os.makedirs(f"{scratch}/watch_list/_temporary")
+    watch = streams.saved_watch_list(spark, small_dir, scratch)
+    assert watch.count() == links.watch_list(spark, small_dir).count() > 0
+    assert same(streams.saved_watch_list(spark, f"{small_dir}/none", scratch), watch)
