@@ -128,3 +128,8 @@ def response_kind_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refetch_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsp.refetch_queue(Tables(spark, tables_dir).responses)
+
+
+def response_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields that the API responses hold, whether or not the tables have them."""
+    return rsp.response_fields(Tables(spark, tables_dir).responses)

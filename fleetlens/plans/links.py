@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.operators import asof
 from fleetlens.operators import catalog as cat
 from fleetlens.operators import health as hl
 from fleetlens.operators import interfaces as itf
 from fleetlens.operators import outage as otg
+from fleetlens.operators import overlaps
 from fleetlens.operators import samples as smp
+from fleetlens.operators import segments
 from fleetlens.operators import timeline as tl
 from fleetlens.session import saved
 from fleetlens.sources.tables import Tables
@@ -200,3 +203,42 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_outage_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return otg.link_outage_prediction(_samples(spark, tables_dir, speed=False))
+
+
+def absent_interface_probes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interfaces probed while their host did not list them."""
+    return asof.absent_interface_probes(_samples(spark, tables_dir, speed=False), Tables(spark, tables_dir).link_listings,
+                                        parse_interface_listing(spark, tables_dir))
+
+
+def _last_probe(spark: SparkSession, tables_dir: str) -> Column:
+    return Tables(spark, tables_dir).probes.agg(F.max("ts")).scalar()
+
+
+def joint_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of one process group that tend to be down at the same time."""
+    groups = hl.group_hosts(Tables(spark, tables_dir).process_groups)
+    return overlaps.joint_outages(saved(link_down_intervals(spark, tables_dir), "down-intervals"), groups,
+                                  _last_probe(spark, tables_dir))
+
+
+def availability_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which links became worse or better."""
+    return segments.availability_shifts(link_availability(spark, tables_dir))
+
+
+def link_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status histories short enough for a dashboard."""
+    return segments.link_charts(link_status_runs(spark, tables_dir), _last_probe(spark, tables_dir))
+
+
+def service_uptime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each service had a host that could be reached."""
+    t = Tables(spark, tables_dir)
+    runs = saved(link_status_runs(spark, tables_dir), "status-runs")
+    watch = saved(watch_list(spark, tables_dir).select("host", "interface"), "watch-list")
+    watched = runs.join(watch, ["host", "interface"], "left_semi").select("host").distinct()
+    span = t.probes.agg(F.min("ts").alias("start"), F.max("ts").alias("end"))
+    ids = t.services.filter("entityId is not null").select(F.col("entityId").alias("service_id")).distinct()
+    return overlaps.service_uptime(ids, saved(hl.service_hosts(t.services, t.process_groups), "service-hosts"), watched,
+                                   saved(hl.host_isolation(watch, runs), "isolation"), span)
