@@ -2,26 +2,25 @@
 
 Texts are cut at line breaks and behind sentences, so that a passage is also found
 where it stands inside a longer line; what lies between two cuts is a line here.
-Documents that share lines are found through line hashes. A line points at the
-first document that has it, so a line of a million documents makes one candidate
-for each of them, and none has to be left out as too frequent. Each document is
-then aligned with the ones pointed at, as patience diff does: lines that both have
-once are anchors, the longest run of anchors in the same order in both is kept,
-and blocks grow from them over equal neighbours. Lines left over, because they were
-moved or repeated, make blocks of their own. Aligned blocks go from the later
-document, unless they are short. A short line that earlier documents have goes too
-where the lines around it go, so that nothing is left of a copy.
-
-The short lines of a menu or a dialogue may each stand first in a different document,
-none of which has the passage. So the shortest runs of neighbouring lines that are long
-enough for a block are hashed as well, from every line forwards and backwards, and point
-at the first document that has the whole run. Together they cover every line of a passage.
+Documents that overlap are found through line hashes. A line points at the first
+document that has it, so a line of a million documents makes one candidate for each
+of them, and none has to be left out as too frequent. The short lines of a menu or a
+dialogue may each stand first in a different document, none of which has the passage.
+So the shortest runs of neighbouring lines that are long enough for a block point at
+the first document that has the whole run.
+
+All that only names pairs of documents. Each pair is then aligned line by line with
+patience diff: lines that both have once are anchors, the longest run of anchors in the
+same order in both is kept, and the stretches between them are aligned in the same way.
+Aligned lines that stand together make a block, also where a single line between them was
+changed, and blocks that are long enough go from the later document. What was moved or
+repeated is not in order; it goes where it matches without a change.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +30,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.llm.words import Words, run_hashes, slices, split
 from fleetlens.session import saved
 
+#: Text cut into lines at a time, in bytes, and pairs of documents aligned at a time.
+SLICE_BYTES = 1 << 19
+ALIGNED_TOGETHER = 100
 #: Words that an aligned block has at least to be deleted.
 LEAST_WORDS = 10
 
@@ -58,43 +60,58 @@ def _in_order(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def repeated_blocks(matches: list[tuple[int, int, int]], least_words: int) -> set[int]:
-    """Line numbers of one document that aligned blocks with another one cover.
-
-    ``matches`` has, for each line that the other has too, its number here, its
-    number there and its words.
-    """
-    there = {here: other for here, other, _ in matches}
-    words = {here: count for here, _, count in matches}
-    times = Counter(there.values())
-    anchors = _in_order(sorted((a, b) for a, b in there.items() if times[b] == 1))
-    out: set[int] = set()
-    done: set[int] = set()
-    for here in [*(here for here, _ in anchors), *sorted(there)]:
-        if here in done:
-            continue
-        block = {here}
-        for step in (1, -1):
-            at = here
-            while at + step not in done and there.get(at + step, -2) in (there[at] + step, there[at]):
-                at += step
-                block.add(at)
-        done |= block
-        if sum(words[line] for line in block) >= least_words:
-            out |= block
-    return out
-
-
-def _with_enclosed(deleted: set[int], held: set[int], lines: int) -> set[int]:
-    """``deleted`` and the ``held`` lines between them, up to the ends of a text of so many lines."""
-    behind, before = deleted | {-1}, deleted | {lines}
-    for line in sorted(held):
-        if line - 1 in behind:
-            behind.add(line)
-    for line in sorted(held, reverse=True):
-        if line + 1 in before:
-            before.add(line)
-    return deleted | (behind & before)
+def aligned_lines(own: list[int], other: list[int]) -> list[tuple[int, int]]:
+    """Places of equal lines in two documents that patience diff puts side by side, in order."""
+    found, ranges = [], [(0, len(own), 0, len(other))]
+    while ranges:
+        start, end, there, stop = ranges.pop()
+        while start < end and there < stop and own[start] == other[there]:
+            found.append((start, there))
+            start, there = start + 1, there + 1
+        while start < end and there < stop and own[end - 1] == other[stop - 1]:
+            end, stop = end - 1, stop - 1
+            found.append((end, stop))
+        times, times_there = Counter(own[start:end]), Counter(other[there:stop])
+        places = {line: i for i, line in enumerate(other[there:stop], there)}
+        anchors = _in_order([(i, places[line]) for i, line in enumerate(own[start:end], start)
+                             if times[line] == 1 and times_there[line] == 1])
+        if anchors:
+            found += anchors
+            behind = [(start, there), *((i + 1, j + 1) for i, j in anchors)]
+            ranges += [(a, b, c, d) for (a, c), (b, d) in zip(behind, [*anchors, (end, stop)], strict=True) if a < b and c < d]
+    return sorted(found)
+
+
+def _shortest_runs(words: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """``(first, behind)`` of the shortest stretch with ``least_words`` from each line on."""
+    behind = total = 0
+    for first, own in enumerate(words):
+        while total < least_words and behind < len(words):
+            total += words[behind]
+            behind += 1
+        if total < least_words:
+            return
+        yield first, behind
+        total -= own
+
+
+def repeated_lines(own: list[int], words: list[int], other: list[int], other_words: list[int],
+                   least_words: int) -> list[tuple[int, int]]:
+    """``(first, behind)`` of the stretches of a document that repeat those of an earlier one."""
+    blocks: list[list[tuple[int, int]]] = []
+    for i, j in aligned_lines(own, other):
+        if blocks and i - blocks[-1][-1][0] <= 2 and j - blocks[-1][-1][1] <= 2:
+            blocks[-1].append((i, j))
+        else:
+            blocks.append([(i, j)])
+    gone = {i for block in blocks if sum(words[i] for i, _ in block) >= least_words for i, _ in block}
+    if len(gone) < len(own):  # the rest may have been moved or repeated
+        known = {tuple(other[first:behind]) for first, behind in _shortest_runs(other_words, least_words)}
+        for first, behind in _shortest_runs(words, least_words):
+            if tuple(own[first:behind]) in known:
+                gone.update(range(first, behind))
+    lines = sorted(gone)
+    return list(zip((i for i in lines if i - 1 not in gone), (i + 1 for i in lines if i + 1 not in gone), strict=True))
 
 
 def line_starts(words: Words) -> np.ndarray:
@@ -128,16 +145,16 @@ def line_runs(words: np.ndarray, docs: np.ndarray, least_words: int) -> tuple[np
 
 
 def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """A row per line that has words, and per run of short ones.
+    """Each document's lines that have words, and behind them its runs of short lines.
 
-    It has the numbers of the first and last line, how many lines the text has, two
-    hashes and the words.
+    ``number`` has the place of each line in the text; ``hash``, ``check`` and ``words``
+    have a value for each line and then for each run.
     """
-    names = ["doc_id", "lines", "line", "last", "hash", "check", "words"]
+    names = ["doc_id", "number", "hash", "check", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 words = split(part.column("text"))
                 starts = line_starts(words)
                 first = np.searchsorted(starts, words.bounds)
@@ -148,31 +165,32 @@ def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
                 begin, end, doc = begin[filled], end[filled], doc[filled]
                 total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes())])
                 hashes = words.span_hashes(words.starts[begin], words.ends[end - 1])
-                one = np.arange(len(filled))
                 run_starts, run_ends = line_runs(end - begin, doc, least_words)
-                start, stop = np.concatenate([one, run_starts]), np.concatenate([one, run_ends - 1])
-                number, of, begin, end = filled - first[doc], doc[start], begin[start], end[stop]
+                hashes = np.concatenate([hashes, run_hashes(hashes, run_starts, run_ends)])
+                number = (filled - first[doc]).astype(np.int32)
+                lines = np.searchsorted(doc, np.arange(part.num_rows + 1))
+                begin, end = np.concatenate([begin, begin[run_starts]]), np.concatenate([end, end[run_ends - 1]])
+                doc = np.concatenate([doc, doc[run_starts]])
+                order = np.argsort(doc, kind="stable")
+                begin, end, hashes = begin[order], end[order], hashes[order]
+                both = pa.array(np.searchsorted(doc[order], np.arange(part.num_rows + 1)), pa.int32())
+                checks = ((total[end] - total[begin]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.record_batch([
-                    part.column("doc_id").take(pa.array(of)), pa.array(np.diff(first)[of].astype(np.int32)),
-                    pa.array(number[start].astype(np.int32)), pa.array(number[stop].astype(np.int32)),
-                    pa.array(np.concatenate([hashes, run_hashes(hashes, run_starts, run_ends)]).view(np.int64)),
-                    pa.array(((total[end] - total[begin]) >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                    pa.array((end - begin).astype(np.int32))], names)
+                    part.column("doc_id"), pa.ListArray.from_arrays(pa.array(lines, pa.int32()), pa.array(number)),
+                    *(pa.ListArray.from_arrays(both, pa.array(x)) for x in
+                      (hashes.view(np.int64), checks, (end - begin).astype(np.int32)))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, lines int, line int, last int, hash long, check int, words int")
+        run, "doc_id long, number array<int>, hash array<long>, check array<int>, words array<int>")
 
 
-def _repeated_lines(docs: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, lines, matches)``: lines and runs that an earlier document has too, and how many lines there are."""
-    lines = saved(_document_lines(docs.filter("doc_id is not null"), least_words), "document-lines")
-    first = saved(lines.groupBy("hash", "check").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.max("doc_id").alias("latest"))
-        .filter("latest > first.doc_id").select("hash", "check", "first"), "repeated-lines")
-    return (lines.join(first, ["hash", "check"]).filter("doc_id > first.doc_id")
-            .groupBy("doc_id").agg(F.max("lines").alias("lines"), F.collect_set(F.struct(
-                F.col("first.doc_id").alias("other"), "line", "last", F.col("first.line").alias("there"), "words"))
-                .alias("matches")))
+def _overlapping(lines: DataFrame, least_words: int) -> DataFrame:
+    """``(doc_id, other)``: documents and the earlier ones that first had enough of their lines or runs."""
+    keys = lines.select("doc_id", F.inline(F.arrays_zip("hash", "check", "words")))
+    first = saved(keys.groupBy("hash", "check").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("latest"))
+                  .filter("latest > other").drop("latest"), "repeated-lines")
+    return (keys.join(first, ["hash", "check"]).filter("doc_id > other").groupBy("doc_id", "other")
+            .agg(F.sum("words").alias("words")).filter(F.col("words") >= least_words).select("doc_id", "other"))
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -181,26 +199,31 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     ``deleted`` ends with the last line to delete.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, deleted, others = [], [], []
+        for batch in (batch.slice(start, ALIGNED_TOGETHER) for batch in batches
+                      for start in range(0, batch.num_rows, ALIGNED_TOGETHER)):
+            ids, others, deleted = [], [], []
             for row in batch.to_pylist():
-                pairs, blocks = defaultdict(list), defaultdict(set)
-                for m in row["matches"]:
-                    if m["last"] > m["line"]:
-                        blocks[m["other"]].update(range(m["line"], m["last"] + 1))
-                    else:
-                        pairs[m["other"]].append((m["line"], m["there"], m["words"]))
-                for other, found in pairs.items():
-                    blocks[other] |= repeated_blocks(found, least_words)
-                if lines := set().union(*blocks.values()):
-                    lines = _with_enclosed(lines, {m["line"] for m in row["matches"]}, row["lines"])
+                number = row["number"]
+                if found := repeated_lines(row["own"], row["words"], row["there"], row["there_words"], least_words):
+                    gone = np.zeros(number[found[-1][1] - 1] + 1, bool)
+                    for first, behind in found:  # with the blank lines in between
+                        gone[number[first]:number[behind - 1] + 1] = True
                     ids.append(row["doc_id"])
-                    deleted.append([line in lines for line in range(max(lines) + 1)])
-                    others.append(sorted(other for other, block in blocks.items() if block))
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(deleted, pa.list_(pa.bool_())),
-                                   pa.array(others, pa.list_(pa.int64()))], ["doc_id", "deleted", "others"])
+                    others.append(row["other"])
+                    deleted.append(gone)
+            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(others, pa.int64()),
+                                   pa.array(deleted, pa.list_(pa.bool_()))], ["doc_id", "other", "deleted"])
 
-    return _repeated_lines(docs, least_words).mapInArrow(run, "doc_id long, deleted array<boolean>, others array<long>")
+    lines = saved(_document_lines(docs.filter("doc_id is not null"), least_words), "document-lines")
+    count = F.size("number")
+    own = lines.select("doc_id", "number", F.slice("hash", F.lit(1), count).alias("own"), F.slice("words", F.lit(1), count).alias("words"))
+    pairs = saved(_overlapping(lines, least_words), "overlapping-documents")
+    there = own.select(F.col("doc_id").alias("other"), F.col("own").alias("there"), F.col("words").alias("there_words"))
+    aligned = (pairs.join(there, "other").join(own, "doc_id")
+               .mapInArrow(run, "doc_id long, other long, deleted array<boolean>"))
+    either = F.aggregate(F.collect_list("deleted"), F.array().cast("array<boolean>"), lambda found, more: F.zip_with(
+        found, more, lambda x, y: F.coalesce(x, F.lit(False)) | F.coalesce(y, F.lit(False))))
+    return aligned.groupBy("doc_id").agg(either.alias("deleted"), F.array_sort(F.collect_set("other")).alias("others"))
 
 
 def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -208,23 +231,23 @@ def delete_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
 
     ``deleted_lines`` counts the lines taken out, ``repeats_of`` lists the earlier
     documents that have them, null if there are none. Earlier means a smaller
-    ``doc_id``; rows with the same id are not compared with each other, and rows
-    without one stay as they are. A copy of an
+    ``doc_id``; rows with the same id are taken for copies of one document and not
+    compared with each other, and rows without one stay as they are. A copy of an
     earlier document is left with an empty text. Null and empty texts stay as they
     are; a changed text loses blanks at its end. All other columns are kept, except
     for those named like an added one.
     """
     kept = docs.drop("deleted_lines", "repeats_of")
     found = saved(repeated_passages(kept.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), least_words)
-                  .select(F.col("doc_id").alias("of"), F.col("deleted").alias("_deleted"),
+                  .select(F.col("doc_id").alias("_of"), F.col("deleted").alias("_deleted"),
                           F.col("others").alias("repeats_of")), "repeated-passages")
     left = F.filter(F.split("text", _CUT), lambda line, i: ~F.coalesce(F.get("_deleted", i), F.lit(False)))
     text = F.rtrim(F.array_join(left, ""), F.lit(_BLANKS))
     # Merged at every size: texts move once, whether or not the other side is small.
-    return (kept.join(found.hint("merge"), kept["doc_id"] == found["of"], "left")
-            .withColumn("text", F.when(F.col("of").isNull(), F.col("text")).otherwise(text))
+    return (kept.join(found.hint("merge"), kept["doc_id"] == found["_of"], "left")
+            .withColumn("text", F.when(F.col("_of").isNull(), F.col("text")).otherwise(text))
             .withColumn("deleted_lines", F.coalesce(F.size(F.filter("_deleted", lambda x: x)), F.lit(0)))
-            .drop("of", "_deleted"))
+            .drop("_of", "_deleted"))
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

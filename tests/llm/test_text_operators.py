@@ -142,6 +142,49 @@ def test_documents_without_an_id_do_not_keep_others_from_dedup(spark):
     assert {(r.doc_id, r.text) for r in found} == {(None, text), (1, text), (2, "")}
 
 
+def test_aligned_lines_go_where_single_lines_between_them_changed(monkeypatch):
+    other, own, words = [1, 2, 3, 4, 5], [11, 2, 12, 3, 13, 4, 14], [4] * 7
+    assert line_dedup.repeated_lines(own, words, other, [4] * 5, 10) == [(1, 2), (3, 4), (5, 6)]
+    assert line_dedup.repeated_lines(own[::-1], words, other, [4] * 5, 10) == []
+    monkeypatch.setattr(line_dedup, "_in_order", lambda pairs: [])
+    assert line_dedup.repeated_lines(own, words, other, [4] * 5, 10) == []
+
+
+def test_patience_diff_puts_equal_lines_side_by_side():
+    rng = random.Random(3)
+    for _ in range(300):
+        own, other = (rng.choices(range(rng.choice([4, 40])), k=rng.randrange(30)) for _ in range(2))
+        found = line_dedup.aligned_lines(own, other)
+        assert all(own[i] == other[j] for i, j in found)
+        assert all(a < c and b < d for (a, b), (c, d) in zip(found, found[1:], strict=False))
+        assert line_dedup.aligned_lines(own, own) == [(i, i) for i in range(len(own))]
+
+
+def test_every_long_enough_stretch_of_an_earlier_document_goes(spark):
+    rng = random.Random(12)
+    lines = [" ".join(f"r{i}x{j}" for j in range(rng.choice([1, 3, 6, 11]))) for i in range(25)]
+    texts = []
+    for i in range(60):
+        text = [f"own {i} {j}" if rng.random() < 0.3 else rng.choice(lines) for j in range(rng.randrange(1, 14))]
+        if texts and rng.random() < 0.7:
+            start = rng.randrange(len(texts[-1]))
+            text[2:2] = texts[rng.randrange(len(texts))][start:start + 6]
+        texts.append(text)
+    rows = [(i, "\n".join(text), "s", "c") for i, text in enumerate(texts)]
+    found = {r.doc_id: r.text for r in line_dedup.delete_repeated_passages(
+        spark.createDataFrame(rows, SCHEMA).withColumn("of", F.lit("an extra column"))).collect()}
+    earlier: set[tuple[str, ...]] = set()
+    for i, text in enumerate(texts):
+        runs = [(a, b) for a in range(len(text)) for b in range(a + 1, len(text) + 1) if len(" ".join(text[a:b]).split()) >= 10]
+        gone = {line for a, b in runs if tuple(text[a:b]) in earlier for line in range(a, b)}
+        left = found[i].split("\n") if found[i] else []
+        kept = iter(line for at, line in enumerate(text) if at not in gone)
+        assert all(line in kept for line in left), "a repeated stretch is left"
+        new = f"own {i} "
+        assert [line for line in left if line.startswith(new)] == [line for line in text if line.startswith(new)]
+        earlier |= {tuple(text[a:b]) for a, b in runs}
+
+
 def test_runs_cover_every_line_of_a_long_enough_passage():
     rng = random.Random(7)
     for _ in range(200):
