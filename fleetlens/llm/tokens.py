@@ -23,11 +23,13 @@ _KIND = np.zeros(256, np.uint8)
 _KIND[:128] = 3
 _KIND[97:123] = 1
 _KIND[48:58] = 2
+#: The same for text that is not in lower case; white space has no kind.
+_WRITTEN_KIND = _KIND.copy()
+_WRITTEN_KIND[65:91] = 1
+_WRITTEN_KIND[:33] = _WRITTEN_KIND[127] = 0
 _APOSTROPHE = 39
 #: Letters that normalizing only turns into lower case.
 _PLAIN = re.compile("[a-zA-ZÀ-ÖØ-öø-ÿ]+")
-#: A line end, a word with its space and marks behind it, which byte tokenizers tell apart.
-_PLAIN_PIECE = re.compile("(\\n?)( ?[a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
 class WordTokenizer:
@@ -100,9 +102,11 @@ class WordTokenizer:
 class ByteTokenizer(WordTokenizer):
     """A BPE tokenizer over bytes that keeps white space in front of words.
 
-    Such a tokenizer never joins white space to what stands before it. Text may
-    therefore be cut before white space, except where the character before it could
-    be white space too.
+    Such a tokenizer first cuts text into runs of letters, digits or other characters,
+    each with a space in front, and the white space left over. Text may therefore be cut
+    before white space, unless the character before it could be white space too, behind a
+    single line end, and where two ASCII characters of different kind meet, except behind
+    an apostrophe.
     """
 
     def __init__(self, path: str):
@@ -114,21 +118,28 @@ class ByteTokenizer(WordTokenizer):
 
     def _pieces(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
         words = split(texts)
-        data = np.concatenate([np.zeros(4, np.uint8), words.data])
-        last, lead2, lead3, lead4 = (data[words.ends + 4 - back] for back in (1, 2, 3, 4))
-        sure = (((last > 32) & (last < 127)) | ((last >= 128) & (
-            ((lead2 >= 0xC3) & (lead2 < 0xE0)) | ((lead2 < 0xC0) & (lead3 >= 0xE4) & (lead3 < 0xF0))
-            | ((lead2 < 0xC0) & (lead3 < 0xC0) & (lead4 >= 0xF0)))))
-        filled = words.bounds[:-1][np.diff(words.bounds) > 0]
-        starts = np.union1d(filled, words.ends[sure & (words.ends < len(words.data))])
-        return words, starts, np.append(starts[1:], len(words.data))[:len(starts)]
+        data, raw = words.data, words.data.tobytes()
+        cut = np.zeros(len(data) + 1, bool)
+        cut[words.bounds] = True
+        last, second, third, fourth = (data[np.maximum(words.ends - back, 0)] for back in (1, 2, 3, 4))
+        cut[words.ends] |= ((last > 32) & (last < 127)) | ((last >= 128) & (
+            ((second >= 0xC3) & (second < 0xE0)) | ((second < 0xC0) & (third >= 0xE4) & (third < 0xF0))
+            | ((second < 0xC0) & (third < 0xC0) & (fourth >= 0xF0))))
+        if not any(mark in raw for mark in self.special):
+            kind = _WRITTEN_KIND[data]
+            cut[1:-1] |= ((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0) & (data[:-1] != _APOSTROPHE)
+                          | cut[:-2] & (data[:-1] == 10) & (kind[1:] > 0))
+        starts = np.flatnonzero(cut[:-1])
+        return words, starts, np.append(starts[1:], len(data))[:len(starts)]
 
     def _ids(self, piece: str) -> list[int]:
-        plain = _PLAIN_PIECE.fullmatch(piece)
-        if not plain:
+        if not _PLAIN.fullmatch(piece, piece.startswith(" ")):
             return self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return [token.id for part in plain.groups() if part for token in self.model.tokenize(
-            part.encode().decode("latin-1").translate(self.characters))]
+        if piece.isascii():
+            piece = piece.replace(" ", self.characters[32])
+        else:
+            piece = piece.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.model.tokenize(piece)]
 
 
 _loaded: dict[tuple[type, str], WordTokenizer] = {}
