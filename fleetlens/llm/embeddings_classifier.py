@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fleetlens.llm.grams import ROWS, Adagrad, Grams, labelled_sample, sigmoid
 from fleetlens.llm.words import slices
 
+#: Text scored at a time, in bytes. Grams take about 200 times that.
+SLICE_BYTES = 1 << 19
 #: Labelled rows that are learned from, at most.
 TRAINING_ROWS = 4000
 
@@ -64,20 +66,22 @@ def train(texts: pa.Array, labels: np.ndarray, size: int = 6, passes: int = 3, b
     return QualityModel((vectors @ (outputs[:, 1] - outputs[:, 0]))[:, None], float(bias[1] - bias[0]))
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
+def score(docs: DataFrame, model: QualityModel, least: float = 0.0) -> DataFrame:
     """``docs`` with ``score``, the probability of label 1 by the whole text.
 
-    A text without words (null, empty, blank) gets the share of label 1. All
-    columns are kept; one already named ``score`` is replaced.
+    A text without words (null, empty, blank) gets the share of label 1. Rows that
+    score below ``least`` are left out where they are scored, so that their texts go no
+    further. All columns are kept; one already named ``score`` is replaced.
     """
     kept = docs.drop("score")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
-                found = pa.array(shared.value.scores(part.column("text")))
-                yield pa.record_batch([*part.columns, found], [*part.schema.names, "score"])
+            for part in slices(batch, "text", SLICE_BYTES):
+                scores = shared.value.scores(part.column("text"))
+                yield pa.record_batch([*part.columns, pa.array(scores)], [*part.schema.names, "score"]).filter(
+                    pa.array(scores >= least))
 
     return kept.mapInArrow(run, kept.select("*", F.lit(0.0).alias("score")).schema)
 
