@@ -9,18 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from fleetlens.llm import embeddings_classifier, line_dedup, mixing, packing, simhash
-from fleetlens.session import saved
+from fleetlens.session import bound_batches, saved
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labels, accepts."""
+    bound_batches(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = embeddings_classifier.train_on_tables(docs, labels)
-    return embeddings_classifier.score(docs, model).filter("score >= 0.3").select(*docs.columns)
+    return embeddings_classifier.score(docs, model, least=0.3).select(*docs.columns)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; those with nothing else go."""
+    bound_batches(spark)
     left = line_dedup.delete_repeated_passages(docs)
     return _documents(left.filter("deleted_lines = 0 or trim(text) <> ''"), docs.columns)
 
@@ -30,6 +32,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows are told apart by numbers of their own, as ids may be missing or repeated.
     """
+    bound_batches(spark)
     numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = simhash.near_duplicates(numbered, shingle=3, max_bits=2, id_column="_row").select(
         F.col("doc_id").alias("_row"), "component_id")
@@ -47,6 +50,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces and their places in sequences of 2048."""
+    bound_batches(spark)
     return packing.pack_documents(docs)
 
 
