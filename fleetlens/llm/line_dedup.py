@@ -147,10 +147,10 @@ def line_runs(words: np.ndarray, docs: np.ndarray, least_words: int) -> tuple[np
 def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
     """Each document's lines that have words, and behind them its runs of short lines.
 
-    ``number`` has the place of each line in the text; ``hash``, ``check`` and ``words``
-    have a value for each line and then for each run.
+    ``number`` has the place of each line in the text; ``hash`` and ``words`` have a value
+    for each line and then for each run.
     """
-    names = ["doc_id", "number", "hash", "check", "words"]
+    names = ["doc_id", "number", "hash", "words"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,33 +163,32 @@ def _document_lines(docs: DataFrame, least_words: int) -> DataFrame:
                 end = np.append(begin[1:], len(words))
                 filled = np.flatnonzero(end > begin)
                 begin, end, doc = begin[filled], end[filled], doc[filled]
-                total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes())])
                 hashes = words.span_hashes(words.starts[begin], words.ends[end - 1])
                 run_starts, run_ends = line_runs(end - begin, doc, least_words)
                 hashes = np.concatenate([hashes, run_hashes(hashes, run_starts, run_ends)])
                 number = (filled - first[doc]).astype(np.int32)
                 lines = np.searchsorted(doc, np.arange(part.num_rows + 1))
-                begin, end = np.concatenate([begin, begin[run_starts]]), np.concatenate([end, end[run_ends - 1]])
+                count = np.concatenate([end - begin, end[run_ends - 1] - begin[run_starts]]).astype(np.int32)
                 doc = np.concatenate([doc, doc[run_starts]])
                 order = np.argsort(doc, kind="stable")
-                begin, end, hashes = begin[order], end[order], hashes[order]
                 both = pa.array(np.searchsorted(doc[order], np.arange(part.num_rows + 1)), pa.int32())
-                checks = ((total[end] - total[begin]) >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 yield pa.record_batch([
                     part.column("doc_id"), pa.ListArray.from_arrays(pa.array(lines, pa.int32()), pa.array(number)),
-                    *(pa.ListArray.from_arrays(both, pa.array(x)) for x in
-                      (hashes.view(np.int64), checks, (end - begin).astype(np.int32)))], names)
+                    *(pa.ListArray.from_arrays(both, pa.array(x[order])) for x in (hashes.view(np.int64), count))], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, number array<int>, hash array<long>, check array<int>, words array<int>")
+        run, "doc_id long, number array<int>, hash array<long>, words array<int>")
 
 
 def _overlapping(lines: DataFrame, least_words: int) -> DataFrame:
-    """``(doc_id, other)``: documents and the earlier ones that first had enough of their lines or runs."""
-    keys = lines.select("doc_id", F.inline(F.arrays_zip("hash", "check", "words")))
-    first = saved(keys.groupBy("hash", "check").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("latest"))
+    """``(doc_id, other)``: documents and the earlier ones that first had enough of their lines or runs.
+
+    Different lines that share a hash only make a pair more.
+    """
+    keys = lines.select("doc_id", F.inline(F.arrays_zip("hash", "words")))
+    first = saved(keys.groupBy("hash").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("latest"))
                   .filter("latest > other").drop("latest"), "repeated-lines")
-    return (keys.join(first, ["hash", "check"]).filter("doc_id > other").groupBy("doc_id", "other")
+    return (keys.join(first, "hash").filter("doc_id > other").groupBy("doc_id", "other")
             .agg(F.sum("words").alias("words")).filter(F.col("words") >= least_words).select("doc_id", "other"))
 
 
