@@ -15,21 +15,26 @@ checkpointed offsets this gives exactly-once output.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from fleetlens import schemas
 from fleetlens.functions.text import link_status
 from fleetlens.operators.samples import DEFAULT_METRIC_KEY, metric_line
+from fleetlens.session import finished_writes
 from fleetlens.streaming.runner import run_to_end
 
 KEPT_SCHEMA = StructType([*[schemas.PROBES[name] for name in ("probe_id", "host", "interface", "ts", "received_at")],
                           StructField("status", IntegerType())])
 
+#: Micro-batches whose probes are merged into one part.
+MERGED = 100
+
 #: Receives the ``(probe_id, line)`` rows of a micro-batch and its id.
 Transport = Callable[[DataFrame, int], None]
 
@@ -44,29 +49,79 @@ def status_stream(probes: DataFrame, watch: DataFrame | None = None) -> DataFram
     return probes.select(*KEPT_SCHEMA.names[:-1], link_status("output").alias("status"))
 
 
-def kept_probes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """All probes that a stream has kept in ``out_dir``, each once, with their ``batch``."""
-    path = f"{out_dir}/probes"
-    # The empty first part makes the table readable before anything has arrived.
-    spark.createDataFrame([], KEPT_SCHEMA).write.mode("ignore").parquet(f"{path}/batch=-1")
-    return spark.read.schema(StructType([*KEPT_SCHEMA, StructField("batch", LongType())])).parquet(path)
+class KeptProbes:
+    """The probes that a stream has kept below ``out_dir``, each once.
 
+    Every micro-batch writes a part of its own. After :data:`MERGED` batches their parts are
+    merged into one, after as many of those these are, and so on: a stream that runs for
+    months has few parts to look through. Merged parts are in order of arrival, so that
+    reading a span of time skips most of their files.
+    """
 
-def keep_first_arrivals(batch: DataFrame, batch_id: int, out_dir: str) -> DataFrame:
-    """Write the probes of a micro-batch that were not kept before, and return them."""
-    spark = batch.sparkSession
-    first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
-    earlier = kept_probes(spark, out_dir).filter(
-        (F.col("batch") != batch_id) & F.col("received_at").between(F.lit(first), F.lit(last)))
-    path = f"{out_dir}/probes/batch={batch_id}"
-    (batch.dropDuplicates().join(earlier.select("probe_id"), "probe_id", "left_anti")
-     .select(*KEPT_SCHEMA.names).write.mode("overwrite").parquet(path))
-    return spark.read.schema(KEPT_SCHEMA).parquet(path)
+    def __init__(self, out_dir: str):
+        self.path = f"{out_dir}/probes"
+        self.written: set[str] = set()
+        self.replaced: set[str] = set()
+
+    def _parts(self, spark: SparkSession, first: int = 0, behind: float = math.inf) -> list[str]:
+        """Complete parts of the batches from ``first`` up to ``behind`` that are not merged into another of them."""
+        spans = []
+        for folder in finished_writes(spark, f"{self.path}/batches=*"):
+            start, end = map(int, folder.rsplit("=", 1)[1].split("-"))
+            if first <= start and end < behind:
+                spans.append((start, -end))
+        found, last = [], -1
+        for start, end in sorted(spans):
+            if -end > last:
+                found.append(f"{self.path}/batches={start}-{-end}")
+                last = -end
+        return found
+
+    def _read(self, spark: SparkSession, parts: list[str]) -> DataFrame:
+        return spark.read.schema(KEPT_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], KEPT_SCHEMA)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All probes kept so far."""
+        return self._read(spark, self._parts(spark))
+
+    def _merge(self, spark: SparkSession, batch_id: int) -> None:
+        """Merge what came just before a batch whose number is due for it."""
+        size = 1
+        while batch_id and batch_id % (size * MERGED) == 0:
+            size *= MERGED
+        parts = self._parts(spark, batch_id - size, batch_id)
+        if size == 1 or len(parts) < 2:
+            return
+        merged = f"{self.path}/batches={batch_id - size}-{batch_id - 1}"
+        self._read(spark, parts).sort("received_at").write.mode("overwrite").parquet(merged)
+        # Readers may still be at the parts replaced just now; those of the merge before can go.
+        for old in self.replaced:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        self.replaced = self.written & set(parts)
+        self.written = self.written - self.replaced | {merged}
+
+    def keep(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the probes of a micro-batch that were not kept before, and return them.
+
+        Earlier batches are complete when this one starts, so only they are merged, and a
+        batch that is tried again finds everything as it was.
+        """
+        spark = batch.sparkSession
+        self._merge(spark, batch_id)
+        first, last = batch.agg(F.min("received_at"), F.max("received_at")).first()
+        earlier = self._read(spark, self._parts(spark, 0, batch_id)).filter(
+            F.col("received_at").between(F.lit(first), F.lit(last)))
+        part = f"{self.path}/batches={batch_id}-{batch_id}"
+        (batch.dropDuplicates().join(earlier.select("probe_id"), "probe_id", "left_anti")
+         .select(*KEPT_SCHEMA.names).write.mode("overwrite").parquet(part))
+        self.written.add(part)
+        return self._read(spark, [part])
 
 
 def valid_and_failed(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """The kept samples, and the probes whose status could not be read."""
-    kept = kept_probes(spark, out_dir).drop("batch", "received_at")
+    kept = KeptProbes(out_dir).read(spark).drop("received_at")
     return kept.filter(F.col("status").isNotNull()), kept.filter(F.col("status").isNull()).drop("status")
 
 
@@ -77,8 +132,10 @@ def sample_writer(stream: DataFrame, out_dir: str, line: F.Column | None = None,
     Lines go as text to ``<out_dir>/lines``. ``transport`` is for a caller's own
     delivery; its errors fail the micro-batch, which is then tried again.
     """
+    probes = KeptProbes(out_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        kept = keep_first_arrivals(batch, batch_id, out_dir)
+        kept = probes.keep(batch, batch_id)
         if line is not None:
             lines = kept.filter(F.col("status").isNotNull()).select("probe_id", line.alias("line"))
             lines.select("line").write.mode("overwrite").text(f"{out_dir}/lines/batch={batch_id}")
@@ -125,5 +182,5 @@ def polling_rounds(spark: SparkSession, out_dir: str, seconds: int = 5) -> DataF
     """Kept probes per interface and round of ``seconds``, with the last status read in it."""
     round_start = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / F.lit(seconds)) * F.lit(seconds))
     when = F.when(F.col("status").isNotNull(), F.struct("ts", "probe_id"))
-    return (kept_probes(spark, out_dir).groupBy("host", "interface", round_start.alias("round_start"))
+    return (KeptProbes(out_dir).read(spark).groupBy("host", "interface", round_start.alias("round_start"))
             .agg(F.count("*").alias("probes"), F.max_by("status", when).alias("status")))

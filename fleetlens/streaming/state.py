@@ -8,7 +8,7 @@ from pyspark.sql.types import (IntegerType, LongType, StringType, StructField, S
                                TimestampType)
 
 from fleetlens.operators.samples import day_start
-from fleetlens.streaming.link_status import keep_first_arrivals, status_stream
+from fleetlens.streaming.link_status import KeptProbes, status_stream
 from fleetlens.streaming.runner import run_to_end
 
 KEY = ["host", "interface"]
@@ -92,9 +92,10 @@ def link_availability(probes: DataFrame, out_dir: str) -> DataFrame:
     A day is there from its first probe on; late probes correct it, repeats don't.
     """
     table = StateTable(probes.sparkSession, f"{out_dir}/table", COUNT_SCHEMA)
+    kept = KeptProbes(out_dir)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = keep_first_arrivals(batch, batch_id, out_dir).select(
+        new = kept.keep(batch, batch_id).select(
             *KEY, day_start("ts").alias("window_start"), F.col("status").isNotNull().cast("long").alias("samples"),
             F.coalesce("status", F.lit(0)).cast("long").alias("up"),
             F.col("status").isNull().cast("long").alias("failed"))

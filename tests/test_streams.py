@@ -101,6 +101,22 @@ def test_late_first_arrivals_are_kept_and_repeats_are_not(spark, scratch):
     assert [(r.samples, r.up, r.failed, r.availability) for r in days] == [(5, 5, 0, 1.0)]
 
 
+def test_many_small_batches_leave_few_parts(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(ls, "MERGED", 3)
+    source, out = f"{scratch}/source", f"{scratch}/out"
+    files = arrival_files(spark, small_dir, source, pieces=15)
+    for some in (files[:8], files[8:] + files[2:4]):  # stopped once; the last two repeat earlier probes
+        publish(some, source)
+        result = ls.link_status_samples(probe_stream(spark, source, 1), Tables(spark, small_dir).probes, out)
+    valid = samples.valid_samples(samples.probe_samples(Tables(spark, small_dir).probes, speed=False))
+    assert same(result, valid.select(*result.columns))
+    kept = ls.KeptProbes(out)
+    assert [part.rsplit("=")[-1] for part in kept._parts(spark)] == ["0-8", "9-11", "12-14", "15-15", "16-16"]
+    # A batch that is tried again gives the same probes as before.
+    last = kept._read(spark, [f"{out}/probes/batches=12-14"])
+    assert same(ls.KeptProbes(out).keep(last, 12), last)
+
+
 def test_monitor_resumes_and_keeps_its_watch_list(spark, small_dir, scratch):
     work = f"{scratch}/work"
     for names in (["eth0"], ["eth1"]):
