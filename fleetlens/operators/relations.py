@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.lists import nested_list, normalize_group_ids, present_items
 from fleetlens.operators.components import connected_components
+from fleetlens.operators.cut_nodes import cut_nodes
 from fleetlens.operators.inventory import _host_addresses, process_group_report
 from fleetlens.session import saved
 
@@ -212,6 +213,11 @@ def entity_components(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
     return labels.join(sizes, "component").select(F.col("id").alias("entity_id"), "component", "size")
 
 
+def single_points_of_failure(processes: DataFrame, groups: DataFrame, services: DataFrame) -> DataFrame:
+    """Entities without which their component of the relationship graph falls apart."""
+    return cut_nodes(edge_list(processes, groups, services).select("src_id", "dst_id")).withColumnRenamed("id", "entity_id")
+
+
 def resolved_process_addresses(processes: DataFrame, hosts: DataFrame) -> DataFrame:
     """Each process row with the addresses of every host it lists, in order."""
     items = processes.select(

@@ -49,6 +49,12 @@ def entity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rel.entity_components(*_four(spark, tables_dir))
 
 
+def single_points_of_failure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entities whose loss would cut others off."""
+    _, p, g, s = _four(spark, tables_dir)
+    return rel.single_points_of_failure(p, g, s)
+
+
 def resolved_process_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
     h, p, _, _ = _four(spark, tables_dir)
     return rel.resolved_process_addresses(p, h)
