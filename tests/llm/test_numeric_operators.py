@@ -34,6 +34,26 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert vector_search.top_products(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_leaves_out_far_clusters_and_tells_repeated_ids_apart(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "DATA_BLOCK", 40)
+    rng = np.random.default_rng(4)
+    centres = np.linalg.qr(rng.normal(0, 1, (12, 12)))[0]
+    rows = [(i if i % 50 else 0, [float(x) for x in centres[i % 12] + rng.normal(0, 0.01, 12)]) for i in range(480)]
+    rows.append((None, rows[0][1]))
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    sent = []
+    worth = vector_search._worth_searching
+    monkeypatch.setattr(vector_search, "_worth_searching", lambda *args: sent.append(worth(*args)) or sent[-1])
+    found = vector_search.top_products(table, F.col("vec_id") == 0).collect()
+    whole = np.floor(np.array([v for _, v in rows[:-1]]) * 1024)
+    want = Counter()
+    for a in range(0, 480, 50):
+        best = sorted((-int(whole[a] @ whole[b]), rows[b][0]) for b in range(480) if b != a)[:10]
+        want.update((0, rank, i, -score) for rank, (score, i) in enumerate(best, 1))
+    assert Counter(map(tuple, found)) == want
+    assert sent[0].count() < 20  # of 10 queries times 11 other clusters
+
+
 def test_sources_come_out_at_their_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "b", "c", "d", None]), rng.choice([0, 1, 7, 30, 900]), 1.0) for i in range(700)]
