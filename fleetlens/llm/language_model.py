@@ -238,7 +238,7 @@ def score_documents(docs: DataFrame, learned: F.Column) -> DataFrame:
     or empty text is only its end. Repeated rows are learned and scored each for
     itself; columns other than ``doc_id`` and ``text`` are ignored.
     """
-    blocks = saved(encode(docs.select("doc_id", "text", learned.alias("learned"))), "encoded-texts")
+    blocks = saved(encode(docs.select("doc_id", "text", F.coalesce(learned, F.lit(False)).alias("learned"))), "encoded-texts")
     words = blocks.select(F.explode(F.arrays_zip("tokens", "tails", "counts")).alias("one"))
     counts = saved(words.filter("one.counts > 0").groupBy(F.col("one.tokens").alias("token")).agg(
         F.min("one.tails").alias("tail"), F.sum("one.counts").alias("count")), "corpus-counts")

@@ -90,8 +90,11 @@ def test_scores_start_from_counts_and_learn_order(spark):
         kind = [[f"w{k}x", f"w{k}y"] for k in range(30)]
         rows.append((i, " ".join(rng.choice(kind)[j % 2] for j in range(60)), "s"))
     rows += [(400, None, "s"), (405, "Never seen", "s")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, score string")
-    found = language_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()
+    no_id = (None, "Never seen", "s")  # neither learned from nor left out
+    docs = spark.createDataFrame([*rows, no_id], "doc_id long, text string, score string")
+    found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()}
+    assert len(found) == len(rows) + 1 and found.pop(None).base_score == pytest.approx(found[405].base_score)
+    found = list(found.values())
     tokens = {i: [*(text or "").lower().split(), None] for i, text, _ in rows}
     counts = Counter(t for i, own in tokens.items() if i % 5 for t in own)
     total = sum(counts.values())
