@@ -130,10 +130,12 @@ def _read_block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    """Rows with lists as numpy arrays."""
+    """Rows with lists as numpy arrays, or as Arrow arrays where they hold nulls, as ids may."""
+    def numbers(values: pa.Array) -> np.ndarray | pa.Array:
+        return values if values.null_count else values.to_numpy(zero_copy_only=False)
+
     for i in range(batch.num_rows):
-        yield {name: column[i].values.to_numpy(zero_copy_only=False)
-               if pa.types.is_list(column.type) and column[i].is_valid else column[i].as_py()
+        yield {name: numbers(column[i].values) if pa.types.is_list(column.type) and column[i].is_valid else column[i].as_py()
                for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
 
@@ -221,7 +223,7 @@ def score_blocks(blocks: DataFrame, counts: DataFrame, model: Model) -> DataFram
                                        for i in range(0, len(codes), STEP)]) - model.class_logs[truth]
                 base = np.bincount(doc, logs[codes], len(sizes))
                 yield pa.record_batch(
-                    [pa.array(row["doc_ids"]), pa.array(sizes),
+                    [row["doc_ids"], pa.array(sizes),
                      pa.array(np.bincount(doc, found[codes] > 0, len(sizes)).astype(np.int64)), pa.array(base),
                      pa.array(base + np.bincount(doc, gain, len(sizes)) / np.log(10))], names)
 
