@@ -25,13 +25,6 @@ def entities(hosts: DataFrame, processes: DataFrame, groups: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
-def main_list(kind_col: str = "kind") -> F.Column:
-    """The relationship list that matters most for each kind of entity."""
-    return (F.when(F.col(kind_col) == "host", F.col("ipAddresses"))
-            .when(F.col(kind_col) == "process", F.col("fromRelationships.isProcessOf"))
-            .otherwise(F.col("fromRelationships.runsOn")))
-
-
 def json_objects(df: DataFrame, column: str, ddl: str) -> DataFrame:
     """One row per object element of a JSON-array text column.
 

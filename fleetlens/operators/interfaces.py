@@ -73,21 +73,9 @@ def first_probe_speed(probes: DataFrame) -> DataFrame:
     return parsed.withColumn("speed", speed_value("speed_text"))
 
 
-def speed_threshold(samples: DataFrame, threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
-    """Each probed interface's first speed and whether it reaches ``threshold``."""
-    return earliest_probe_speed(samples).withColumn(
-        "selected", F.coalesce(F.col("speed") >= F.lit(threshold), F.lit(False)))
-
-
-def discover_interfaces(listings: DataFrame, samples: DataFrame,
-                        threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
-    """Listed, non-excluded interfaces whose first probed speed is >= threshold."""
-    return discover_from_speeds(listings, earliest_probe_speed(samples), threshold)
-
-
 def discover_from_speeds(listings: DataFrame, speeds: DataFrame,
                          threshold: int = DEFAULT_SPEED_THRESHOLD) -> DataFrame:
-    """:func:`discover_interfaces` given each interface's first speed."""
+    """Listed, non-excluded interfaces whose first speed is at least ``threshold``."""
     names = chosen_listing_names(listings).filter(~is_excluded_name("interface"))
     fast = speeds.filter(F.col("speed") >= F.lit(threshold))
     return names.join(fast, ["host", "interface"]).select("host", "interface", "speed")

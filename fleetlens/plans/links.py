@@ -146,10 +146,6 @@ def probe_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.probe_gaps(_arrivals(spark, tables_dir))
 
 
-def current_link_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.current_link_state(_samples(spark, tables_dir, speed=False))
-
-
 def stale_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tl.stale_interfaces(_samples(spark, tables_dir, speed=False))
 
