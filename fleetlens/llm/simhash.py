@@ -7,17 +7,19 @@ points never exceeds the bit distance of the fingerprints. A range join on the
 grid of these points therefore finds every pair within the allowed distance;
 what it finds is then verified on the bits themselves.
 
-Both steps meet in the middle: two points at distance ``d`` have a grid point
-within ``ceil(d / 2)`` of each, and so have two bit strings. Every fingerprint
-is listed at the places around it, and places listed once are dropped. The work
-per fingerprint is thus constant, also inside large groups of near copies, and
-no pairs of a group are ever enumerated.
+Two fingerprints at distance ``d`` have bits in their middle, within
+``ceil(d / 2)`` of each, whose grid point is as near to both of theirs. Every
+fingerprint is listed at the grid places around its own, and places that only one
+is listed at are dropped. Those that share a place are told apart by the bits they
+can reach there: they are linked where they reach the same. The work per
+fingerprint is thus constant, also in crowded places and large groups of near
+copies, and no pairs of a group are ever enumerated.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -99,17 +101,19 @@ def fingerprints(docs: DataFrame, shingle: int, id_column: str = "doc_id",
     return chosen.mapInArrow(run, "doc_id long, bits long")
 
 
-def _ball(radius: int, size: int) -> list[tuple[int, ...]]:
-    """Sets of up to ``radius`` of ``size`` bit positions."""
-    return [c for r in range(radius + 1) for c in combinations(range(size), r)]
+def _moves(radius: int) -> pa.Table:
+    """Ways to flip up to ``radius`` bits: ``mask``, their number ``far`` and the ``step`` on the grid.
 
-
-def _steps(radius: int) -> list[int]:
-    """Offsets to the grid points within ``radius``; a point packs its counts by 3 bits."""
-    found = {0}
-    for _ in range(radius):
-        found |= {x + sign * (1 << 3 * s) for x in found for s in range(SEGMENTS) for sign in (1, -1)}
-    return sorted(found)
+    A flipped bit moves the count of its segment up or down, as it was unset or
+    set, so a mask comes with every step that it may lead to.
+    """
+    found = []
+    for far in range(radius + 1):
+        for flipped in combinations(range(64), far):
+            sizes = [1 << 3 * (bit // 3) for bit in flipped if bit < 3 * SEGMENTS]
+            steps = {sum(signed) for signed in product(*[(size, -size) for size in sizes])}
+            found += [(_signed(sum(1 << bit for bit in flipped)), far, step) for step in sorted(steps)]
+    return pa.table([pa.array(column, pa.int64()) for column in zip(*found, strict=True)], ["mask", "far", "step"])
 
 
 def _grid_point(bits: Column) -> Column:
@@ -129,20 +133,19 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     The links have the same connected components as the full set of pairs
     within that distance, and every link is such a pair.
     """
-    radius = -(-max_bits // 2)
-    around = F.array(*[F.lit(x) for x in _steps(radius)])
+    moves = _moves(-(-max_bits // 2))
+    around = F.array(*[F.lit(step) for step in sorted(set(moves.column("step").to_pylist()))])
     places = prints.select("bits", _grid_point(F.col("bits")).alias("point"), F.explode(around).alias("step"))
-    places = places.select("bits", (F.col("point") + F.col("step")).alias("place"))
+    places = places.select("bits", "step", (F.col("point") + F.col("step")).alias("place"))
     shared = saved(places.groupBy("place").agg(F.min("bits").alias("least"), F.max("bits").alias("most"))
                    .filter("least <> most").select("place"), "simhash-places")
-    close = places.join(shared, "place").select("bits").distinct()
-
-    flips = F.array(*[F.struct(F.lit(_signed(sum(1 << i for i in c))).alias("mask"), F.lit(len(c)).alias("far"))
-                      for c in _ball(radius, 64)])
-    met = close.select("bits", F.explode(flips).alias("flip")).select(
-        F.col("bits").bitwiseXOR(F.col("flip.mask")).alias("middle"), F.struct("flip.far", "bits").alias("one"))
-    # At most as many fingerprints as the ball has members can meet in its middle.
-    groups = met.groupBy("middle").agg(F.sort_array(F.collect_list("one")).alias("all")).filter("size(all) > 1")
+
+    middle = F.col("bits").bitwiseXOR(F.col("mask"))
+    met = (places.join(shared, "place").join(prints.sparkSession.createDataFrame(moves), "step")
+           .filter(_grid_point(middle) == F.col("place"))
+           .select("place", middle.alias("middle"), F.struct("far", "bits").alias("one")))
+    # At most as many fingerprints as there are masks can reach the same bits.
+    groups = met.groupBy("place", "middle").agg(F.sort_array(F.collect_list("one")).alias("all")).filter("size(all) > 1")
     pairs = groups.select(F.col("all")[0].alias("first"), F.explode("all").alias("other"))
     return (pairs.filter(F.col("first.far") + F.col("other.far") <= max_bits)
             .select(F.col("first.bits").alias("a"), F.col("other.bits").alias("b"))
