@@ -108,6 +108,19 @@ def test_scores_start_from_counts_and_learn_order(spark):
     assert language_model.score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_scores_learn_order_within_a_class(spark):
+    rng = random.Random(7)
+    pairs = [[f"{k}left", f"{k}soft"] for k in range(10)]  # all end alike and so share a class
+    filler = [f"{k}and" for k in range(15)]  # more frequent, so that each is a class of its own
+    rows = [(i, " ".join(w for _ in range(20) for w in [
+        *rng.choice(pairs)[::-1 if i % 10 == 0 else 1], rng.choice(filler), rng.choice(filler)])) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    scored = language_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()
+    gains = {r.doc_id: r.score - r.base_score for r in scored}
+    kept, turned = ([gains[i] for i in range(start, 2000, 10)] for start in (5, 0))
+    assert min(kept) > max(turned) and min(kept) > 10
+
+
 @pytest.mark.parametrize("learn", [
     lambda texts, labels: embeddings_classifier.train(texts, labels).scores,
     lambda texts, labels: quality_rules.train(texts, labels).quality])
