@@ -2,8 +2,8 @@
 
 The next token depends on the ones before it through hashed features: the last
 one, the last two together, and the second and third last alone. The softmax is
-factored by class: the features give the probability of the token's class, and then
-that of its member of the class. The most frequent tokens are classes of their own,
+factored by class: the features give the probability of the token's class, and the first
+two of them that of its member of the class. The most frequent tokens are classes of their own,
 the others share classes by their last letters. The most frequent tokens of a shared
 class are members of their own, the others share members, where their shares come
 from smoothed counts. With all weights at zero the model equals the smoothed counts.
@@ -38,7 +38,7 @@ CANDIDATES = 1024
 #: each of the two tables of weights. Between them it is the root of the tokens learned from.
 ROW_BITS = (12, 15)
 #: Tokens per gradient step.
-STEP = 1 << 12
+STEP = 1 << 13
 
 END = np.uint64(1)
 _BLOCK = ("block long, doc_ids array<long>, learned array<boolean>, sizes array<int>, codes binary,"
@@ -119,7 +119,7 @@ class Model:
         shared = np.flatnonzero(kinds >= FREQUENT)
         kinds = kinds[shared]
         salt = mix(kinds.astype(np.uint64) + np.uint64(1)).astype(np.int64)
-        yield shared, size + ((rows[shared] ^ salt[:, None]) & (size - 1)), self.member_logs[kinds], members[shared]
+        yield shared, size + ((rows[shared, :2] ^ salt[:, None]) & (size - 1)), self.member_logs[kinds], members[shared]
 
     def gains(self, contexts: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """By how much context raises the log probability of each token."""
@@ -131,9 +131,9 @@ class Model:
 
 def _errors(weights: np.ndarray, rows: np.ndarray, start: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probability of the true choices, and all probabilities less the truth."""
-    logits = weights[rows[:, 0]]
+    logits = weights.take(rows[:, 0], 0)
     for feature in range(1, rows.shape[1]):
-        logits += weights[rows[:, feature]]
+        logits += weights.take(rows[:, feature], 0)
     logits += start
     logits -= logits.max(1, keepdims=True)
     odds = np.exp(logits)
@@ -154,7 +154,7 @@ def _contexts(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         past[distance:] = tokens[:-distance]
         past[place < distance] = 0
         back.append(past)
-    found = [*back, back[0] * np.uint64(0x9E3779B97F4A7C15) + back[1]]
+    found = [back[0], back[0] * np.uint64(0x9E3779B97F4A7C15) + back[1], *back[1:]]
     return np.stack([mix(x + np.uint64(i + 1)) for i, x in enumerate(found)], 1)
 
 
@@ -175,6 +175,16 @@ def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
                for name, column in zip(batch.schema.names, batch.columns, strict=True)}
 
 
+def _row_sums(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct ``rows``, how often each occurs, and the sum of its ``values``."""
+    # Numbers of 16 bits sort in linear time, and floats add up faster two by two, as complex numbers.
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    ordered = rows[order]
+    first = np.flatnonzero(np.diff(ordered, prepend=-1))
+    sums = np.add.reduceat(values.take(order, 0).view(np.complex64), first, axis=0).view(np.float32)
+    return ordered[first], np.diff(first, append=len(rows)), sums
+
+
 def _train_weights(blocks: DataFrame, start: Model, rate: float = 0.15) -> np.ndarray:
     """Gradient steps over each partition from the same start, averaged by use."""
     shared = blocks.sparkSession.sparkContext.broadcast(start)
@@ -183,7 +193,7 @@ def _train_weights(blocks: DataFrame, start: Model, rate: float = 0.15) -> np.nd
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = replace(shared.value, weights=shared.value.weights.copy())
-        seen, uses = np.full(model.weights.shape, 1e-6, np.float32), np.zeros(len(model.weights), np.int64)
+        seen, uses = np.full(len(model.weights), 1e-6, np.float32), np.zeros(len(model.weights), np.int64)
         for batch in batches:
             for row in _rows(batch):
                 codes, tokens, tails, sizes = _read_block(row)
@@ -193,17 +203,15 @@ def _train_weights(blocks: DataFrame, start: Model, rate: float = 0.15) -> np.nd
                 for at in range(0, len(learned), STEP):
                     chosen = learned[at:at + STEP]
                     for _, rows, logs, truth in model.factors(contexts[chosen], cells[chosen]):
+                        if not len(rows):
+                            continue
                         _, errors = _errors(model.weights, rows, logs, truth)
                         for feature in rows.T:
-                            # Numbers of 16 bits sort in linear time.
-                            order = np.argsort(feature.astype(np.uint16), kind="stable")
-                            ordered = feature[order]
-                            first = np.flatnonzero(np.diff(ordered, prepend=-1))
-                            used = ordered[first]
-                            gradient = np.add.reduceat(errors[order], first, axis=0) if len(first) else errors
-                            uses[used] += np.diff(first, append=len(ordered))
-                            seen[used] += gradient * gradient
-                            model.weights[used] -= rate * gradient / np.sqrt(seen[used])
+                            used, counts, gradient = _row_sums(feature, errors)
+                            uses[used] += counts
+                            seen[used] += np.einsum("ij,ij->i", gradient, gradient) / width
+                            gradient *= (rate / np.sqrt(seen[used]))[:, None]
+                            model.weights[used] = model.weights.take(used, 0) - gradient
         used = np.flatnonzero(uses)
         summed = model.weights[used] * uses[used, None]
         yield pa.record_batch([pa.array(used), pa.array(uses[used]),
