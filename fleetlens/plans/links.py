@@ -14,7 +14,8 @@ from fleetlens.operators import overlaps
 from fleetlens.operators import samples as smp
 from fleetlens.operators import segments
 from fleetlens.operators import timeline as tl
-from fleetlens.session import saved
+from fleetlens.session import new_work_dir, saved
+from fleetlens.sources.sketches import InterfaceSketches, trailing_counts
 from fleetlens.sources.tables import Tables
 
 SPEED_THRESHOLD = itf.DEFAULT_SPEED_THRESHOLD
@@ -89,6 +90,13 @@ def distinct_interfaces_approx(spark: SparkSession, tables_dir: str) -> DataFram
     return smp.distinct_interfaces_approx(_arrivals(spark, tables_dir))
 
 
+def active_interfaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Interfaces probed in the last 1, 7 and 30 days as of each day, from saved daily sketches."""
+    sketches = InterfaceSketches(spark, new_work_dir(spark, "interface-sketches"))
+    sketches.add(Tables(spark, tables_dir).probes)
+    return trailing_counts(sketches)
+
+
 def failing_hosts_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smp.failing_hosts_heavy_hitters(_samples(spark, tables_dir, speed=False))
 
