@@ -13,14 +13,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.text import link_status, speed_text, speed_value
+from fleetlens.session import saved
 
 #: Metric key of the link status metric.
 DEFAULT_METRIC_KEY = "int-test"
 
 
 def dedup_probes(probes: DataFrame) -> DataFrame:
-    """One row per probe id, columns unchanged (copies are identical)."""
-    return probes.dropDuplicates()
+    """One row per probe id, columns unchanged (copies are identical).
+
+    Ids alone tell which probes were repeated. Only these are compared, so tasks need not
+    hold the raw output of all others.
+    """
+    repeated = saved(probes.groupBy("probe_id").agg(F.count("*").alias("copies")).filter("copies > 1 and probe_id is not null")
+                     .select("probe_id"), "repeated-probes")
+    once = probes.filter("probe_id is not null").join(repeated, "probe_id", "left_anti")
+    copies = probes.join(repeated, "probe_id", "left_semi").unionByName(probes.filter("probe_id is null"))
+    return once.unionByName(copies.dropDuplicates())
 
 
 def probe_samples(probes: DataFrame, speed: bool = True) -> DataFrame:
