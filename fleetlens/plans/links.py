@@ -25,6 +25,11 @@ def _samples(spark: SparkSession, tables_dir: str, speed: bool = True) -> DataFr
     return smp.probe_samples(Tables(spark, tables_dir).probes, speed=speed)
 
 
+def _saved_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples for jobs that need them several times, so that each probe's text is read once."""
+    return saved(_samples(spark, tables_dir, speed=False).select("probe_id", "host", "interface", "ts", "status"), "samples")
+
+
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return smp.probe_arrivals(Tables(spark, tables_dir).probes)
 
@@ -131,11 +136,11 @@ def interface_flap_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_status_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.link_status_runs(_samples(spark, tables_dir, speed=False))
+    return tl.link_status_runs(_saved_samples(spark, tables_dir))
 
 
 def link_down_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tl.link_down_intervals(_samples(spark, tables_dir, speed=False))
+    return tl.link_down_intervals(_saved_samples(spark, tables_dir))
 
 
 def down_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
