@@ -211,7 +211,7 @@ def listing_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_outage_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return otg.link_outage_prediction(_samples(spark, tables_dir, speed=False))
+    return otg.link_outage_prediction(_saved_samples(spark, tables_dir))
 
 
 def absent_interface_probes(spark: SparkSession, tables_dir: str) -> DataFrame:

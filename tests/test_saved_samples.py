@@ -26,3 +26,9 @@ def test_runs_come_from_saved_samples(spark, tables):
     runs = links.link_status_runs(spark, tables)
     assert not _reads_probes(runs) and not _reads_probes(links.link_down_intervals(spark, tables))
     assert sorted((r.first_probe_id, r.status, r.samples) for r in runs.collect()) == [(0, 1, 1), (1, 0, 1), (2, 1, 1)]
+
+
+def test_outage_features_come_from_saved_samples(spark, tables, monkeypatch):
+    monkeypatch.setattr(links.otg, "link_outage_prediction", lambda samples: samples)
+    samples = links.link_outage_prediction(spark, tables)
+    assert not _reads_probes(samples) and samples.count() == 3
