@@ -33,6 +33,18 @@ def link_alerts(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
             .select("probe_id", *KEY, "ts", "alert"))
 
 
+def status_changes(samples: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+    """The samples whose status differs from the one before, and the first in each span of time.
+
+    They give the same :func:`link_alerts` as all samples and are far fewer. Repeats of a
+    probe don't count as changes, so they need not be removed before.
+    """
+    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000))
+    before = F.lag("status").over(Window.partitionBy(*KEY, bucket).orderBy("ts", "probe_id"))
+    return (valid_samples(samples).select("probe_id", *KEY, "ts", "status").withColumn("_before", before)
+            .filter("not (status <=> _before)").drop("_before"))
+
+
 def link_flap_counts(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per interface: valid samples, up samples and status changes."""
     seq = with_previous(valid_samples(samples).select("probe_id", *KEY, "ts", "status"),

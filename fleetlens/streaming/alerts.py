@@ -1,70 +1,73 @@
 """Alerts on links that go down or recover, while their probes arrive.
 
-Samples count at their ``ts`` but come in any order within a longest delay. So each
-interface keeps its samples until the watermark has passed them: then none can come
-before them any more, they are put in order and their alerts are final. State is what
-came within the delay and the last status, whatever the length of the history.
+Samples count at their ``ts`` but come in any order within a longest delay. So samples
+wait until the newest arrival is that much later: then none can come before them any more,
+they are put in order and their alerts are final. What waits and the links that are down
+make up the state, whatever the length of the history.
 
-A probe that is repeated later on lies behind the watermark and changes nothing. First
+A probe that is repeated later on lies behind what is final and changes nothing. First
 arrivals must come in order of ``received_at`` for that, as a collector writes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from fleetlens.operators import timeline
 from fleetlens.operators.samples import late_samples
-from fleetlens.streaming.link_status import status_stream
+from fleetlens.streaming.link_status import KEPT_SCHEMA, status_stream
 from fleetlens.streaming.runner import DEFAULT_INTERVAL, start
+from fleetlens.streaming.state import KEY, StateTable
 
 ALERTS = "probe_id long, host string, interface string, ts timestamp, alert string"
 LATE = "probe_id long, host string, interface string, ts timestamp, received_at timestamp, delay_seconds double"
-#: Last final status of an interface and its samples since, with ``ts`` in microseconds.
-_STATE = "status int, probe_ids array<long>, times array<long>, statuses array<int>"
 #: Seconds that a probe may take to arrive.
 LONGEST_DELAY = 600
 
 
-def final_alerts(key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take in new samples of an interface; give the alerts of those that the watermark has passed."""
-    passed = state.getCurrentWatermarkMs() * 1000
-    status, *columns = state.get if state.exists else (1, [], [], [])
-    waiting = {probe: (time, probe, value) for probe, time, value in zip(*columns, strict=True)}
-    for batch in batches:
-        for probe, time, value in zip(batch["probe_id"], batch["micros"], batch["status"], strict=True):
-            if time >= passed:  # others repeat a probe that is final already
-                waiting[int(probe)] = (int(time), int(probe), int(value))
-    out, left = [], []
-    for sample in sorted(waiting.values()):
-        time, probe, value = sample
-        if time >= passed:
-            left.append(sample)
-        elif value != status:
-            out.append((probe, *key, pd.Timestamp(time, unit="us", tz="UTC"), "recovered" if value else "down"))
-            status = value
-    times, probes, values = map(list, zip(*left, strict=True)) if left else ([], [], [])
-    state.update((status, probes, times, values))
-    if left:
-        state.setTimeoutTimestamp(times[0] // 1000 + 1)
-    if out:
-        yield pd.DataFrame(out, columns=["probe_id", "host", "interface", "ts", "alert"])
-
-
-def alert_stream(samples: DataFrame, longest_delay: int = LONGEST_DELAY) -> DataFrame:
-    """A stream of final alerts from a stream of samples; later ones than ``longest_delay`` are left out."""
-    delay = F.unix_micros("received_at") - F.unix_micros("ts")
-    on_time = samples.filter(F.col("status").isNotNull() & (delay <= longest_delay * 1_000_000))
-    return (on_time.withWatermark("received_at", f"{longest_delay} seconds")
-            .select("probe_id", "host", "interface", F.unix_micros("ts").alias("micros"), "status", "received_at")
-            .groupBy("host", "interface").applyInPandasWithState(
-                final_alerts, ALERTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout))
+def _state(spark: SparkSession, out_dir: str) -> StateTable:
+    """Waiting samples, and a row without ``probe_id`` and ``received_at`` for each link that is down before them."""
+    return StateTable(spark, f"{out_dir}/_waiting", KEPT_SCHEMA)
+
+
+def _passed(samples: DataFrame, longest_delay: int) -> int | None:
+    """The time, in microseconds, before which no sample can come any more."""
+    newest = samples.agg(F.unix_micros(F.max("received_at"))).first()[0]
+    return None if newest is None else newest - longest_delay * 1_000_000
+
+
+def alert_writer(samples: DataFrame, out_dir: str, hosts: DataFrame | None = None,
+                 longest_delay: int = LONGEST_DELAY) -> DataStreamWriter:
+    """A writer of final alerts from a stream of samples; later ones than ``longest_delay`` are left out.
+
+    Each micro-batch writes a folder of its own, replacing what a failed attempt left there.
+    """
+    state = _state(samples.sparkSession, out_dir)
+    micros = F.unix_micros("ts")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        before = state.at(batch_id - 1)
+        new = batch.filter(F.col("status").isNotNull() & (F.unix_micros("received_at") - micros <= longest_delay * 1_000_000))
+        if (passed := _passed(before, longest_delay)) is not None:
+            new = new.filter(micros >= passed)  # others repeat a probe that is final already
+        known = before.unionByName(new).persist(StorageLevel.DISK_ONLY)
+        passed = F.lit(_passed(known, longest_delay))
+        changes = timeline.status_changes(known.filter(micros < passed)).persist(StorageLevel.DISK_ONLY)
+        final = timeline.link_alerts(changes).persist(StorageLevel.DISK_ONLY)
+        found = final.filter("probe_id is not null")
+        if hosts is not None:
+            found = found.join(hosts, "host", "left").select(*found.columns, *hosts.drop("host").columns)
+        found.write.mode("overwrite").parquet(f"{out_dir}/alerts/batch={batch_id}")
+        down = final.groupBy(*KEY).agg(F.max(F.struct("ts", "probe_id", "alert")).alias("last")).filter(
+            "last.alert = 'down'").select(*KEY, "last.ts", F.lit(0).alias("status"))
+        state.write(known.filter(micros >= passed).dropDuplicates().unionByName(down, allowMissingColumns=True), batch_id)
+        for table in (final, changes, known):
+            table.unpersist()
+
+    return samples.writeStream.foreachBatch(write)
 
 
 def start_alerts(probes: DataFrame, out_dir: str, watch: DataFrame | None = None, hosts: DataFrame | None = None,
@@ -76,11 +79,9 @@ def start_alerts(probes: DataFrame, out_dir: str, watch: DataFrame | None = None
     With ``interval`` None the queries end when all is read.
     """
     samples = status_stream(probes, watch)
-    found = alert_stream(samples, longest_delay)
-    if hosts is not None:
-        found = found.join(hosts, "host", "left").select("probe_id", "host", "interface", "ts", "alert", *hosts.drop("host").columns)
-    return [start(stream.writeStream.format("parquet").option("path", f"{out_dir}/{name}"), f"{out_dir}/_{name}", interval)
-            for name, stream in (("alerts", found), ("late", late_samples(samples, longest_delay)))]
+    late = late_samples(samples, longest_delay).writeStream.format("parquet").option("path", f"{out_dir}/late")
+    return [start(alert_writer(samples, out_dir, hosts, longest_delay), f"{out_dir}/_alerts", interval),
+            start(late, f"{out_dir}/_late", interval)]
 
 
 def all_alerts(spark: SparkSession, out_dir: str, hosts: DataFrame | None = None) -> DataFrame:
@@ -91,7 +92,8 @@ def all_alerts(spark: SparkSession, out_dir: str, hosts: DataFrame | None = None
     waiting = open_alerts(spark, out_dir)
     if hosts is not None:
         waiting = waiting.join(hosts, "host", "left")
-    return spark.read.schema(waiting.schema).parquet(f"{out_dir}/alerts").unionByName(waiting)
+    written = spark.read.schema(waiting.schema).parquet(f"{out_dir}/alerts").select(*waiting.columns)
+    return written.unionByName(waiting)
 
 
 def late_probes(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -102,13 +104,6 @@ def late_probes(spark: SparkSession, out_dir: str) -> DataFrame:
 def open_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Alerts of the samples that still wait, as if nothing came before them any more.
 
-    They are read from the state of the last micro-batch and not written anywhere.
+    They are read from the state after the last micro-batch and not written anywhere.
     """
-    kept = spark.read.format("statestore").load(f"{out_dir}/_alerts").select("key.*", "value.groupState.*")
-    waiting = kept.select("host", "interface", F.explode(F.arrays_zip("probe_ids", "times", "statuses")).alias("one")).select(
-        F.col("one.probe_ids").alias("probe_id"), "host", "interface", F.timestamp_micros("one.times").alias("ts"),
-        F.col("one.statuses").alias("status"))
-    # The last final status goes in front as a sample of its own.
-    before = kept.select(F.lit(None).cast("long").alias("probe_id"), "host", "interface",
-                         F.timestamp_micros(F.array_min("times") - 1).alias("ts"), "status").filter("ts is not null")
-    return timeline.link_alerts(before.unionByName(waiting)).filter("probe_id is not null")
+    return timeline.link_alerts(_state(spark, out_dir).latest()).filter("probe_id is not null")

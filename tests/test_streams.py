@@ -199,6 +199,15 @@ def test_alerts_come_once_while_probes_arrive_and_after_a_restart(spark, small_d
     assert same(al.late_probes(spark, out), samples.late_samples(samples.probe_arrivals(probes)))
 
 
+def test_status_changes_give_the_alerts_of_all_samples(spark, small_dir):
+    probes = Tables(spark, small_dir).probes
+    every = samples.probe_samples(probes, speed=False)
+    repeated = every.unionByName(every.filter("probe_id % 3 = 0"))
+    changes = timeline.status_changes(repeated)
+    assert 0 < changes.count() < every.count()
+    assert same(timeline.link_alerts(changes), timeline.link_alerts(every))
+
+
 def test_alerts_do_not_depend_on_how_a_table_is_cut_into_files(spark, small_dir, scratch):
     probes = Tables(spark, small_dir).probes
     probes.repartition(4, "host").write.parquet(f"{scratch}/probes.parquet")
