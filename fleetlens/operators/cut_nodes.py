@@ -8,7 +8,7 @@ holds these parts together alone.
 
 Rounds and path lengths grow with the distance from the root, which is short in graphs of
 hosts and what runs on them. All work is joins and groupings; nothing is kept per node
-but its path.
+but its path. Nodes go by numbers meanwhile, since every round moves all links.
 """
 
 from __future__ import annotations
@@ -29,14 +29,27 @@ def _tree_paths(edges: DataFrame, components: DataFrame) -> DataFrame:
     while True:
         # Neighbours of a level lie in it, in the one before or in the next.
         near = reached.select("id").union(before.select("id"))
-        found = (edges.join(reached.withColumnRenamed("id", "a"), "a").join(near.withColumnRenamed("id", "b"), "b", "left_anti")
-                 .groupBy(F.col("b").alias("id")).agg(F.min("component").alias("component"), F.min("path").alias("path")))
+        found = (edges.join(reached.select(F.col("id").alias("a")), "a").groupBy("b").agg(F.min("a").alias("a"))
+                 .join(near.withColumnRenamed("id", "b"), "b", "left_anti")
+                 .join(reached.withColumnRenamed("id", "a"), "a").select(F.col("b").alias("id"), "component", "path"))
         before, reached = reached, saved(found.withColumn("path", F.array_append("path", F.col("id"))), "tree-level")
         if reached.isEmpty():
             return saved(reduce(DataFrame.unionByName, levels), "tree-paths")
         levels.append(reached)
 
 
+def _numbered(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(a, b)``: each linked pair of nodes once, by number; and ``(id, name)``: the number of each node."""
+    a, b = links.columns
+    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().filter("a <> b")
+    pairs = saved(ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "graph-pairs")
+    names = saved(pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+                  .select(F.monotonically_increasing_id().alias("id"), "name"), "graph-names")
+    for end in ("a", "b"):
+        pairs = pairs.join(names.withColumnRenamed("name", end), end).drop(end).withColumnRenamed("id", end)
+    return saved(pairs, "graph-links"), names
+
+
 def cut_nodes(links: DataFrame) -> DataFrame:
     """``(id, size, pieces, cut_off)`` for each node without which the rest of its component falls apart.
 
@@ -44,14 +57,13 @@ def cut_nodes(links: DataFrame) -> DataFrame:
     node to itself don't matter. ``size`` counts the nodes of the component, ``pieces`` the
     parts left of it without the node, and ``cut_off`` the nodes outside the largest part.
     """
-    a, b = links.columns
-    ends = links.select(F.col(a).alias("a"), F.col(b).alias("b")).dropna().filter("a <> b")
-    edges = saved(ends.union(ends.select("b", "a")).distinct(), "graph-links")
-    components = saved(connected_components(edges), "graph-components")
+    pairs, names = _numbered(links)
+    edges = pairs.union(pairs.select("b", "a"))
+    components = saved(connected_components(pairs), "graph-components")
     nodes = _tree_paths(edges, components).withColumn("parent", F.try_element_at("path", F.lit(-2)))
     one, other = (nodes.select(F.col("id").alias(end), F.col("path").alias(f"path_{end}"), F.col("parent").alias(f"parent_{end}"))
                   for end in ("a", "b"))
-    closing = edges.filter("a < b").join(one, "a").join(other, "b").filter(
+    closing = pairs.join(one, "a").join(other, "b").filter(
         "not (a <=> parent_b) and not (b <=> parent_a)")
     # A tree link goes by its lower end; those above the meeting point are not on the cycle.
     shared = F.size(F.array_intersect("path_a", "path_b"))
@@ -68,6 +80,6 @@ def cut_nodes(links: DataFrame) -> DataFrame:
     cut = parts.join(tree.select("id", "component", "block"), "id").filter("not (part <=> block)").groupBy("id", "component", "block").agg(
         F.count("*").alias("parts"), F.sum("nodes").alias("nodes"), F.max("nodes").alias("most"))
     above = F.when(F.col("block").isNotNull(), F.col("size") - 1 - F.col("nodes"))
-    return cut.join(sizes, "component").select(
-        "id", "size", (F.col("parts") + above.isNotNull().cast("int")).alias("pieces"),
+    return cut.join(sizes, "component").join(names, "id").select(
+        F.col("name").alias("id"), "size", (F.col("parts") + above.isNotNull().cast("int")).alias("pieces"),
         (F.col("size") - 1 - F.greatest("most", above)).alias("cut_off")).filter("pieces > 1")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from fleetlens.operators.cut_nodes import cut_nodes
+from fleetlens.operators.cut_nodes import _numbered, cut_nodes
 
 
 def _pieces(nodes, links):
@@ -45,3 +45,12 @@ def test_cut_nodes_equal_removing_each_node(spark):
     assert set(found) == want and len(found) == len(want) > 50
     assert {("0-B", 4, 2, 1), ("0-C", 4, 2, 1), ("2-A", 6, 5, 4)} <= want
     assert cut_nodes(table.limit(0)).count() == 0
+
+
+def test_links_are_kept_once_and_by_number(spark):
+    table = spark.createDataFrame([("x", "y"), ("y", "x"), ("x", "y"), ("y", "z"), ("z", "z"), ("z", None)], "a string, b string")
+    pairs, names = _numbered(table)
+    assert dict(pairs.dtypes) == {"a": "bigint", "b": "bigint"}
+    name = {r.id: r.name for r in names.collect()}
+    assert sorted(name.values()) == ["x", "y", "z"]
+    assert sorted(sorted((name[r.a], name[r.b])) for r in pairs.collect()) == [["x", "y"], ["y", "z"]]
