@@ -1,6 +1,6 @@
 """Web archives (WARC) and their merged capture index.
 
-Pages are written as WARC records into archives of limited size. Reading an
+Pages are written as WARC records into gzipped archives of limited size. Reading an
 archive gives a run of captures, sorted by URL key and time. The runs are merged
 into one globally ordered index: Spark deals out ranges of keys, and each range is
 merged from its runs by a tree of losers.
@@ -8,6 +8,7 @@ merged from its runs by a tree of losers.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fleetlens.session import new_work_dir, saved
 
-#: Payload bytes of an archive, about. A reader holds one archive at a time.
+#: Payload bytes of an archive before compression, about. A reader holds one archive at a time.
 ARCHIVE_BYTES = 16 << 20
 #: Payloads shorter than this are always stored, also when they are repeated.
 LEAST_REVISIT_BYTES = 1000
@@ -68,10 +69,10 @@ def warc_records(pages: DataFrame, captured_at: Column) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column) -> None:
-    """Write the pages as WARC files of limited size below ``path``."""
+    """Write the pages as gzipped WARC files of limited size below ``path``."""
     html_bytes = pages.agg(F.sum(F.octet_length("html"))).first()[0] or 0
     records = warc_records(pages, captured_at).repartition(1 + html_bytes // ARCHIVE_BYTES, "page_id")
-    records.select("record").write.option("lineSep", _BREAK * 2).text(path)
+    records.select("record").write.option("lineSep", _BREAK * 2).text(path, compression="gzip")
 
 
 def url_key(url: str) -> str:
@@ -128,8 +129,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch.column("path"), batch.column("content"), strict=True):
-                found = _captures(memoryview(content.as_py()), name.as_py())
-                yield _batch(sorted(found, key=_order), _RUN)
+                archive, name = content.as_py(), name.as_py()
+                archive = gzip.decompress(archive) if name.endswith(".gz") else archive
+                yield _batch(sorted(_captures(memoryview(archive), name), key=_order), _RUN)
 
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(run, _RUN_DDL)
 
@@ -190,7 +192,7 @@ def archive_pages(pages: DataFrame, path: str, captured_at: Column) -> DataFrame
     """Write ``pages`` to archives below ``path`` and return their merged index.
 
     One row per page: ``payload_bytes`` and ``payload_digest`` (SHA-1) of the whole
-    payload, ``record_type``, ``refers_to``, and where the record stands. A null html
+    payload, ``record_type``, ``refers_to``, and where the record stands in the unpacked archive. A null html
     is an empty payload, a null url an empty one, a null id stays null. Columns other
     than ``page_id``, ``url`` and ``html`` are used by ``captured_at`` only.
     """

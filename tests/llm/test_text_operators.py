@@ -266,3 +266,12 @@ def test_losers_merge_any_number_of_runs():
     for runs in range(12):
         lists = [sorted(rng.choices(range(50), k=rng.randrange(9))) for _ in range(runs)]
         assert list(archives.merge_runs(lists, lambda x: x)) == sorted(x for one in lists for x in one)
+
+
+def test_archives_take_less_room_than_their_pages(spark, scratch):
+    rows = [(i, f"http://a.org/{i}", f"<p>page {i}</p>" * 500) for i in range(20)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    archives.write_archives(pages, f"{scratch}/warc", F.lit("2026-03-01T00:00:00Z"))
+    files = spark.read.format("binaryFile").load(f"{scratch}/warc").agg(F.sum("length")).first()[0]
+    assert 0 < files < sum(len(html) for _, _, html in rows) / 2
+    assert archives.read_archives(spark, f"{scratch}/warc").count() == len(rows)
