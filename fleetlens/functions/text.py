service_uptime: pick each link's first speed without sorting raw probe text

Symptom: Tasks that look for the first speed of each link sort the whole raw output of all their probes, and spill most of it.
Evidence: With 20 million probes and about 380 MB a task, this step alone spilled 10335 MB; with 4 million probes one of its tasks held 319 MB.
Fix: Cut each output to its speed line before the sort, and parse the speed once per link. The start of a line is found by a split, and the link status no longer searches for it, as its last word never depends on it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1942 -> 1858 s, shuffle 8.11 -> 6.30 GB, spill 1.22 -> 0.00 GB, read 5.06 -> 3.86 GB, longest task 37 -> 27 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 9625 -> 8196 s, shuffle 53.10 -> 41.64 GB, spill 7.47 -> 0.00 GB, read 31.16 -> 23.80 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 1208 -> 524 MB; with hot keys, at 1 GB of input CPU 2175 -> 1760 s, shuffle 7.39 -> 5.86 GB, spill 1.32 -> 0.00 GB, read 4.83 -> 3.70 GB, longest task 41 -> 28 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -54,6 +54,11 @@ def is_excluded_name(name: Column | str) -> Column:
     return cond
 
 
+def _after(output: Column, marker: str) -> Column:
+    """Text from the first ``marker`` to the end of its line."""
+    return F.regexp_extract(output, re.escape(marker) + r"([^\r\n]*)", 1)
+
+
 def _line_with(output: Column, marker: str) -> Column:
     """The first line of ``output`` that contains ``marker`` (whole line).
 
@@ -64,10 +69,15 @@ def _line_with(output: Column, marker: str) -> Column:
     linear in the text with no array of lines; a regex that must guess where
     a line starts is many times slower on long tool output.
     """
-    head = F.substring_index(output, marker, 1)
+    head = F.split(output, re.escape(marker), 2)[0]
     before = F.substring_index(F.substring_index(head, "\n", -1), "\r", -1)
-    after = F.regexp_extract(output, re.escape(marker) + r"([^\r\n]*)", 1)
-    return F.concat(before, F.lit(marker), after)
+    return F.concat(before, F.lit(marker), _after(output, marker))
+
+
+def speed_line(output: Column | str) -> Column:
+    """The first line of ``output`` with ``Speed:``, which has the same speed; null without one."""
+    output = col_of(output)
+    return F.when(output.contains("Speed:"), _line_with(output, "Speed:"))
 
 
 def speed_text(output: Column | str) -> Column:
@@ -101,5 +111,6 @@ def link_status(output: Column | str) -> Column:
     output = col_of(output)
     marker = "Link detected"
     two_lines = output.rlike(marker + r"[^\r\n]*[\r\n][\s\S]*" + marker)
+    # A last word "yes" can only stand behind the marker, so the start of the line isn't searched for.
     return F.when(output.contains(marker) & ~two_lines,
-                  _line_with(output, marker).rlike(r"(^|[ \t])yes[ \t]*\z").cast("int"))
+                  _after(output, marker).rlike(r"[ \t]yes[ \t]*\z").cast("int"))

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import (is_excluded_name, lines, listing_name, speed_text,
-                                     speed_value)
+from fleetlens.functions.text import (is_excluded_name, lines, listing_name, speed_line,
+                                     speed_text, speed_value)
 from fleetlens.operators.sequence import with_previous
 
 DEFAULT_SPEED_THRESHOLD = 10
@@ -62,14 +62,15 @@ def earliest_probe_speed(samples: DataFrame) -> DataFrame:
 def first_probe_speed(probes: DataFrame) -> DataFrame:
     """:func:`earliest_probe_speed` read straight from raw probes.
 
-    Copies of a probe are identical, so the earliest raw output per
-    (host, interface) can be picked before any deduplication; the text is
-    then parsed once per interface instead of once per probe, and the
-    shuffle carries one output per interface and task.
+    Copies of a probe are identical, so the earliest one per (host, interface)
+    can be picked before any deduplication. Picking a text sorts all rows of a
+    task, so each output is cut to its speed line first: the sort holds one
+    short line per probe, and the speed is parsed once per interface.
     """
-    first = F.min_by(F.col("output"), F.struct("ts", "probe_id"))
-    picked = probes.groupBy("host", "interface").agg(first.alias("_out"))
-    parsed = picked.select("host", "interface", speed_text("_out").alias("speed_text"))
+    cut = probes.select("host", "interface", "ts", "probe_id", speed_line("output").alias("_line"))
+    first = F.min_by("_line", F.struct("ts", "probe_id"))
+    picked = cut.groupBy("host", "interface").agg(first.alias("_line"))
+    parsed = picked.select("host", "interface", speed_text("_line").alias("speed_text"))
     return parsed.withColumn("speed", speed_value("speed_text"))
 
 

@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from fleetlens.functions.text import link_status, speed_text, speed_value
+from fleetlens.functions.text import link_status, speed_line, speed_text, speed_value
 from fleetlens.operators import health, interfaces, samples, timeline
 
 T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
@@ -51,6 +51,25 @@ def test_speed_parsing(spark):
     assert got == [(t, v) for _, t, v in SPEEDS]
 
 
+def test_speed_line_has_the_speed_of_its_output(spark):
+    odd = ["eth0: Speed: 10", "a: b\r\tSpeed: 5Mb/s\r\nSpeed: 6", "Speed:", "Speed: 1 Speed: 2", "Speed", "", None]
+    df = spark.createDataFrame([(o,) for o in [*odd, *(o for o, _, _ in SPEEDS)]], "output string")
+    rows = df.select(speed_line("output").alias("line"), speed_text("output").alias("whole"), speed_text(speed_line("output")).alias("cut")).collect()
+    assert [r["line"] for r in rows[:7]] == ["eth0: Speed: 10", "\tSpeed: 5Mb/s", "Speed:", "Speed: 1 Speed: 2", None, None, None]
+    assert [r["cut"] for r in rows] == [r["whole"] for r in rows]
+
+
+def test_first_speed_is_picked_without_the_raw_output(spark):
+    rows = [(2, "h", "eth0", T0, "Speed: 2"), (1, "h", "eth0", T0, "x\n\tSpeed: 1Mb/s\ny"), (1, "h", "eth0", T0, "x\n\tSpeed: 1Mb/s\ny"),
+            (3, "h", "eth1", T0, None), (4, "h", "eth1", T0 + dt.timedelta(1), "Speed: 5"), (5, None, "eth1", T0, "Speed: 7")]
+    probes = spark.createDataFrame(rows, "probe_id long, host string, interface string, ts timestamp, output string")
+    speeds = interfaces.first_probe_speed(probes)
+    assert set(map(tuple, speeds.collect())) == {("h", "eth0", "1", 1), ("h", "eth1", None, None), (None, "eth1", "7", 7)}
+    assert interfaces.first_probe_speed(probes.limit(0)).count() == 0
+    # Rows are sorted to pick a text, so they must not hold the whole output.
+    assert "min_by(output" not in speeds._jdf.queryExecution().executedPlan().toString()
+
+
 STATUSES = [
     ("\tSpeed: 1000Mb/s\n\tLink detected: yes\n", 1),
     ("\tLink detected: yes \t", 1),
@@ -63,6 +82,10 @@ STATUSES = [
     ("\tLink detected: yes\n\tLink detected: yes", None),
     ("ethtool: bad command\r\n", None),
     ("\tLink detected: yes\r\n", 1),
+    ("yes Link detected", 0),
+    ("Link detectedyes", 0),
+    ("Link detected yes", 1),
+    ("Link detected: no Link detected: yes", 1),
 ]
 
 
