host_isolation: sort samples once for both the window and the join

Symptom: Tasks that look up the sample before each one hold their rows in two sorts at a time, one for the join and one for the window, and spill.
Evidence: With 20 million probes and about 380 MB a task, the two stages with these sorts spilled 2416 MB; with 4 million probes the largest such task held 160 MB.
Fix: Take the window before the join. Its order by link, bucket and time also serves the join by link and bucket, so the second sort goes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1920 -> 1570 s, shuffle 7.81 -> 5.99 GB, spill 1.22 -> 0.00 GB, read 4.70 -> 3.49 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 9890 -> 7654 s, shuffle 50.60 -> 39.14 GB, spill 7.42 -> 0.00 GB, read 28.56 -> 21.21 GB, longest task 36 -> 27 s, peak JVM execution memory of a task 1040 -> 710 MB; with hot keys, at 1 GB of input CPU 2015 -> 1668 s, shuffle 7.09 -> 5.55 GB, spill 1.32 -> 0.00 GB, read 4.47 -> 3.33 GB, longest task 41 -> 30 s, peak JVM execution memory of a task 906 -> 503 MB.

@@ -60,10 +60,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
                    F.lit(0)).alias("_sq_offset"))
     within = Window.partitionBy(*keys, "_sq_b").orderBy(
         *[F.col(c).desc() if reverse else F.col(c).asc() for c in order])
-    out = (rows.join(summary, [*keys, "_sq_b"], "left")
-           .withColumn("_sq_prev", F.coalesce(F.lag(payload).over(within), F.col("_sq_before"))))
+    # The window comes before the join: its order serves the join too, so a task sorts its rows once.
+    inside = rows.withColumn("_sq_in", F.lag(payload).over(within))
     if ordinal:
-        out = out.withColumn(ordinal, F.col("_sq_offset") + F.row_number().over(within))
+        inside = inside.withColumn("_sq_row", F.row_number().over(within))
+    out = (inside.join(summary, [*keys, "_sq_b"], "left")
+           .withColumn("_sq_prev", F.coalesce(F.col("_sq_in"), F.col("_sq_before"))))
+    if ordinal:
+        out = out.withColumn(ordinal, F.col("_sq_offset") + F.col("_sq_row"))
     for c in carry:
         out = out.withColumn(prefix + c, F.col("_sq_prev").getField(c))
-    return out.drop("_sq_b", "_sq_before", "_sq_offset", "_sq_prev")
+    return out.drop("_sq_b", "_sq_in", "_sq_row", "_sq_before", "_sq_offset", "_sq_prev")
