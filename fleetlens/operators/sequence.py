link_charts: read the samples and find the starts of runs only once

Symptom: The lookup of the sample before each one reads its input twice, for the rows and for their summary per hour. Status runs use it twice, so the samples are joined and sorted again for the second use.
Evidence: Over 4 million probes, two stages read the same 6.4 million shuffled rows and made the same run starts, 12 and 10 s of CPU time.
Fix: State the shuffle by link and hour once, so that rows and summary share it. The lookup of the next run carries the status along, which makes both of its inputs equal and lets them share the run starts too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2033 -> 1693 s, shuffle 7.28 -> 5.56 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.86 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 9968 -> 6798 s, shuffle 46.50 -> 35.80 GB, spill 0.00 -> 0.00 GB, read 24.80 -> 17.45 GB, longest task 85 -> 74 s, peak JVM execution memory of a task 575 -> 503 MB; with hot keys, at 1 GB of input CPU 2043 -> 1495 s, shuffle 6.58 -> 5.16 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.72 GB, longest task 42 -> 27 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -41,11 +41,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], carry: Sequence[str],
     bucket = F.floor(F.unix_micros(F.col(order[0])) / F.lit(bucket_seconds * 1_000_000))
     # Rows without a key or time have no place in any sequence. Dropping them
     # here, rather than through an inner join below, keeps the two uses of
-    # ``rows`` identical plans, so their shuffle is computed once and reused.
+    # ``rows`` identical plans. Both need its rows by key and bucket, so that
+    # shuffle is stated once and reused, and ``df`` is computed only once.
+    # This holds if ``carry`` and ``order`` name all columns but the keys.
     present = F.lit(True)
     for c in [*keys, order[0]]:
         present = present & F.col(c).isNotNull()
-    rows = df.filter(present).withColumn("_sq_b", bucket)
+    rows = df.filter(present).withColumn("_sq_b", bucket).repartition(*keys, "_sq_b")
     payload = F.struct(*[F.col(c) for c in carry])
     sort_key = F.struct(*[F.col(c) for c in order])
     edge = F.min_by(payload, sort_key) if reverse else F.max_by(payload, sort_key)

@@ -95,8 +95,9 @@ def link_status_runs(samples: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
     seq = with_previous(valid, KEY, ["status"], ordinal="_n", bucket_seconds=bucket_seconds)
     starts = seq.filter(F.col("prev_status").isNull()
                         | (F.col("prev_status") != F.col("status")))
+    # The status is carried along so that the starts are found only once.
     nxt = with_previous(starts.select("probe_id", *KEY, "ts", "status", "_n"),
-                        KEY, ["ts", "_n"], prefix="next_", reverse=True,
+                        KEY, ["ts", "_n", "status"], prefix="next_", reverse=True,
                         bucket_seconds=bucket_seconds)
     totals = valid.groupBy(*KEY).agg(F.count("*").alias("_total"))
     return (nxt.join(totals, KEY)

@@ -42,3 +42,10 @@ def test_runs_of_odd_rows(spark):
     # Samples without a time count in the last run.
     assert list(map(tuple, runs.collect())) == [(1, 1, at(0), at(1), 1), (2, 0, at(1), at(90), 2), (7, 1, at(90), None, 2)]
     assert timeline.link_status_runs(df.limit(0)).count() == 0
+
+
+def test_rows_and_run_starts_are_computed_once(spark):
+    rows = spark.createDataFrame([(n, "h", f"eth{n % 3}", at(n), n // 7 % 2) for n in range(200)], SCHEMA)
+    plan = plan_of(timeline.link_status_runs(rows))
+    # One scan finds the runs, one counts all samples.
+    assert sum("Scan ExistingRDD" in line for line in plan) == 2
